@@ -42,8 +42,22 @@ def lookup_join(
     the preserved one. ``salt_by`` names big-side columns that spread one key's rows in
     the fallback (default: all big-side columns).
     """
+    small_rows = small.limit(max_rows + 1).count()
+    return sized_join(big, small, on, how, small_rows, max_rows, salt_by)
+
+
+def sized_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str],
+    how: str,
+    small_rows: int,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    salt_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """``lookup_join`` for a small side whose row count is already known."""
     on = list(on)
-    if fits_broadcast(small, max_rows):
+    if small_rows <= max_rows:
         return big.join(F.broadcast(small), on, how)
     salt_cols = list(salt_by) if salt_by else big.columns
     salted = big.withColumn(
