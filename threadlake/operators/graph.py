@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.operators.joins import lookup_join, sized_join
+from threadlake.operators.joins import lookup_join
 from threadlake.sources.tables import ensure_checkpoint_dir
 
 DAMPING = 0.85
@@ -29,7 +29,7 @@ def reply_graph(posts: DataFrame) -> DataFrame:
 def reply_pagerank(
     posts: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-10,
     check_every: int = 10,
     max_rounds: int = 1000,
 ) -> DataFrame:
@@ -40,7 +40,8 @@ def reply_pagerank(
     ``y = (1 - d) / N + d * M y`` where dangling mass simply vanishes, so the rounds
     iterate that simpler system - one join and one aggregation, no global sum - and the
     result is normalised to sum 1 at the end. Every ``check_every`` rounds the largest
-    change of a normalised score is measured; iteration stops below ``tolerance``.
+    change of a normalised score over those rounds is measured; iteration stops below
+    ``tolerance`` (the remaining error is then about a tenth of that for this damping).
     """
     spark = posts.sparkSession
     ensure_checkpoint_dir(spark)
@@ -58,21 +59,20 @@ def reply_pagerank(
     transitions = (
         edges.join(out_weight, "src_user")
         .select("src_user", "dst_user", (F.col("n_replies") / F.col("_w")).alias("p"))
-        .repartition("src_user")
         .checkpoint()
     )
     base = (1.0 - damping) / n
     ranks = nodes.withColumn("y", F.lit(1.0 / n))
 
     def step(current: DataFrame) -> DataFrame:
+        # Ranks are one row per node: the planner broadcasts them when their size allows,
+        # otherwise adaptive execution splits the partitions of users with many edges.
         flow = (
-            sized_join(
-                transitions, current.withColumnRenamed("user_id", "src_user"), ["src_user"], "inner", n,
-                salt_by=["dst_user"],
-            )
+            transitions.join(current.withColumnRenamed("user_id", "src_user"), "src_user")
             .groupBy(F.col("dst_user").alias("user_id"))
             .agg(F.sum(F.col("p") * F.col("y")).alias("_in"))
         )
+        # One row per node on both sides; nodes without incoming edges keep the teleport share.
         return nodes.join(flow, "user_id", "left").select(
             "user_id", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("y")
         )
