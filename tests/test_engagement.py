@@ -102,7 +102,9 @@ def test_salted_fallback_gives_same_report(spark, monkeypatch):
 
     posts = _edge_frame(spark)
     broadcast = sorted(map(tuple, eng.daily_engagement(posts, "7").collect()), key=str)
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
     monkeypatch.setattr(joins.lookup_join, "__defaults__", ("left", 0, None))
-    salted = sorted(map(tuple, eng.daily_engagement(posts, "7").collect()), key=str)
+    monkeypatch.setattr(joins.sized_join, "__defaults__", (0, None))
+    salted_report = eng.daily_engagement(posts, "7")
+    assert "BroadcastHashJoin" not in salted_report._jdf.queryExecution().executedPlan().toString()
+    salted = sorted(map(tuple, salted_report.collect()), key=str)
     assert broadcast == salted

@@ -8,8 +8,6 @@ value before it is counted.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,7 +165,7 @@ def hashtag_counts_daily(posts: DataFrame) -> DataFrame:
     """Distinct posts per (creation date, lower-cased hashtag)."""
     return (
         with_created_date(posts)
-        .where(F.col("created_date").isNotNull())
+        .where(F.col("created_date").isNotNull() & F.col("text").contains("#"))
         .select("created_date", "id", F.explode(hashtags("text")).alias("tag"))
         .groupBy("created_date", "tag")
         .agg(F.count_distinct("id").alias("n_posts"))
@@ -282,6 +280,3 @@ def focal_response_latency(posts: DataFrame, account_id: str) -> DataFrame:
         ).alias("response_seconds"),
     )
 
-
-def key_counts(posts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return posts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))

@@ -40,7 +40,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions.dates import created_date, iso_week_start, weekday
-from threadlake.operators.joins import lookup_join
+from threadlake.operators.joins import BROADCAST_MAX_ROWS, lookup_join, sized_join
 
 # Upper bound on tracked accounts handled in one report; they are passed to the scan as a
 # literal IN list and attached to every day row.
@@ -190,6 +190,8 @@ def _account_measures(
     if counting != "pairs":
         raise ValueError(f"counting must be 'pairs' or 'posts', not {counting!r}")
 
+    # One size check of k serves both joins below.
+    k_rows = k.limit(BROADCAST_MAX_ROWS + 1).count()
     own = touching.groupBy(*acc_keys, "conversation_id").agg(
         F.sum((F.col("author_id") == F.col("account_id")).cast("long")).alias("own"),
         F.sum(is_reply.cast("long")).alias("replies"),
@@ -197,18 +199,19 @@ def _account_measures(
     )
     # sum(k * authored) over the account's threads, per day.
     weighted = (
-        lookup_join(
+        sized_join(
             per_conv.where(F.col("conversation_id").isNotNull()),
             k,
             batch_cols + ["conversation_id"],
             "inner",
+            k_rows,
             salt_by=day_keys + ["conversation_id"],
         )
         .groupBy(*acc_keys)
         .agg(F.sum(F.col("k") * F.col("n_authored")).alias("focal_conversation"))
     )
     # minus sum(k * own), and the reply measure, from the account's own summary.
-    own_k = lookup_join(own, k, ["account_id"] + batch_cols + ["conversation_id"], "left")
+    own_k = sized_join(own, k, ["account_id"] + batch_cols + ["conversation_id"], "left", k_rows)
     kk = F.coalesce(F.col("k"), F.lit(0))
     corrections = own_k.groupBy(*acc_keys).agg(
         (-F.sum(kk * F.col("own"))).alias("focal_conversation"),

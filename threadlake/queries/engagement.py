@@ -64,8 +64,11 @@ def engagement_all_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def engagement_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     """The report over all batches, each post once in its latest version."""
-    latest = eng.latest_versions(_posts(spark, root))
-    return eng.daily_engagement(latest, ACCOUNT_ID, batch_cols=())
+    # Only the report's columns travel through the dedup shuffle, not the post text.
+    keys = _posts(spark, root).select(
+        "id", "process_date", "created_at", "author_id", "conversation_id", "in_reply_to_user_id"
+    )
+    return eng.daily_engagement(eng.latest_versions(keys), ACCOUNT_ID, batch_cols=())
 
 
 def engagement_rollup(spark: SparkSession, root: str) -> DataFrame:
