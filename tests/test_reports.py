@@ -87,3 +87,23 @@ def test_landing_rerun_replaces_one_file(spark):
     with pytest.raises(Exception):
         land_runs(broken, root, staging)
     assert sorted(map(tuple, read_landed(spark, root).collect())) == again
+
+
+def test_tsv_lines_round_trip_with_nulls(spark):
+    from threadlake.sinks.lake import tsv_lines
+
+    gold = spark.createDataFrame(
+        [(dt.date(2024, 3, 1), None, 5, 2, 0, 1, None), (dt.date(2024, 3, 2), dt.date(2024, 3, 1), 7, 3, 4, 2, "Fri")],
+        "process_date date, created_date date, n_tweets long, n_conversation long, "
+        "focal_conversation long, reply_focal long, weekday string",
+    )
+    lines = sorted(r["line"] for r in tsv_lines(gold).collect())
+    assert lines == ["2024-03-01\t\t5\t2\t0\t1\t", "2024-03-02\t2024-03-01\t7\t3\t4\t2\tFri"]
+    assert all(len(line.split("\t")) == 7 for line in lines)
+
+
+def test_empty_strings_load_as_null(spark):
+    from threadlake.sinks.database import empty_strings_as_null
+
+    df = spark.createDataFrame([("", 1, " "), ("x", None, None)], "a string, b long, c string")
+    assert [tuple(r) for r in empty_strings_as_null(df).collect()] == [(None, 1, " "), ("x", None, None)]

@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def connection_properties(user: str, password_env: str, driver: str | None = None) -> dict[str, str]:
@@ -44,9 +45,23 @@ def _by_name(df: DataFrame, target_cols: Sequence[str]) -> DataFrame:
     return df.select(*[lower[t.lower()] for t in target_cols if t.lower() in lower])
 
 
-def append_rows(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+def empty_strings_as_null(df: DataFrame) -> DataFrame:
+    """Turn empty strings into nulls in every string column, as a text bulk load would."""
+    return df.select(
+        *[
+            F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType.simpleString() == "string" else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
+def append_rows(
+    df: DataFrame, url: str, table: str, properties: dict[str, str], empty_as_null: bool = False
+) -> None:
     """Append ``df`` to an existing table in one transaction, columns matched by name."""
     spark = df.sparkSession
+    if empty_as_null:
+        df = empty_strings_as_null(df)
     rows = _by_name(df, table_columns(spark, url, table, properties))
     rows.coalesce(1).write.jdbc(url, table, mode="append", properties=properties)
 
