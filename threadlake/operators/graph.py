@@ -57,7 +57,7 @@ def reply_pagerank(
         return nodes.withColumn("score", F.lit(0.0).cast("double"))
     out_weight = edges.groupBy("src_user").agg(F.sum("n_replies").alias("_w"))
     transitions = (
-        edges.join(out_weight, "src_user")
+        lookup_join(edges, out_weight, ["src_user"], "inner", salt_by=["dst_user"])
         .select("src_user", "dst_user", (F.col("n_replies") / F.col("_w")).alias("p"))
         .checkpoint()
     )
@@ -134,7 +134,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every edge points from a leaf to a centre that has no smaller neighbour."""
-    centre_with_parent = edges.join(edges.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
+    sources = edges.select(F.col("a").alias("b")).distinct()
+    centre_with_parent = lookup_join(edges, sources, ["b"], "left_semi", salt_by=["a"])
     if not centre_with_parent.isEmpty():
         return False
     return edges.groupBy("a").count().where(F.col("count") > 1).isEmpty()
@@ -198,7 +199,8 @@ def reply_reach(posts: DataFrame, account_id: str, max_hops: int = 3) -> DataFra
     frontier = reached.select(F.col("user_id").alias("v"))
     for hop in range(1, max_hops + 1):
         found = (
-            edges.join(frontier, "v", "left_semi")
+            # Replies to a popular user are many rows of one key: size-checked, salted join.
+            lookup_join(edges, frontier, ["v"], "left_semi", salt_by=["u"])
             .select(F.col("u").alias("user_id"))
             .distinct()
             .join(reached, "user_id", "left_anti")

@@ -21,7 +21,7 @@ def fetch_pages(
 ) -> DataFrame:
     """Response pages of every tracked search, one input partition per query time slice.
 
-    The tracked-search table is configuration; it is brought to the driver to plan the
+    The tracked-search table is configuration; it is brought to the Spark driver to plan the
     slices (bounded by a size check).
     """
     rows = queries.limit(100_001).collect()

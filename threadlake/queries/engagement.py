@@ -40,7 +40,7 @@ def tracked_accounts(spark: SparkSession, root: str) -> list[tuple[str | None, s
     """Distinct (label, account_id) pairs of the tracked searches.
 
     The searches table is configuration; its size is checked before it is brought to
-    the driver as the list of accounts to report on.
+    the Spark driver as the list of accounts to report on.
     """
     accounts = (
         read_table(spark, root, SEARCH_QUERIES)

@@ -8,7 +8,7 @@ no option string, argument list or log line of this code.
   transaction: either every row is inserted or, on failure, none is and the error is
   raised. Report-sized row sets only.
 - ``replace_rows``: rows are first written in parallel to a fresh staging table; then
-  one transaction on the driver's connection deletes the earlier loads of the same keys,
+  one transaction on the Spark driver's connection deletes the earlier loads of the same keys,
   inserts the staged rows and commits, or rolls back and raises. The staging table is
   dropped afterwards.
 """
