@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlake.operators import engagement as eng
 from threadlake.queries.common import ACCOUNT_ID, CREATED_DATE_SQL
-from threadlake.sources.tables import POSTS, SEARCH_QUERIES, read_table
+from threadlake.sources.tables import POSTS, SEARCH_QUERIES, ensure_checkpoint_dir, read_table
 
 MEASURES = list(eng.MEASURES)
 
@@ -64,11 +64,15 @@ def engagement_all_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def engagement_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     """The report over all batches, each post once in its latest version."""
-    # Only the report's columns travel through the dedup shuffle, not the post text.
+    # Only the report's columns travel through the dedup shuffle, not the post text. The
+    # deduplicated table feeds several branches of the report, so it is written once to
+    # the shared checkpoint folder instead of being recomputed by each branch.
     keys = _posts(spark, root).select(
         "id", "process_date", "created_at", "author_id", "conversation_id", "in_reply_to_user_id"
     )
-    return eng.daily_engagement(eng.latest_versions(keys), ACCOUNT_ID, batch_cols=())
+    ensure_checkpoint_dir(spark)
+    latest = eng.latest_versions(keys).checkpoint()
+    return eng.daily_engagement(latest, ACCOUNT_ID, batch_cols=())
 
 
 def engagement_rollup(spark: SparkSession, root: str) -> DataFrame:
