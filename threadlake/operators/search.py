@@ -134,12 +134,13 @@ def cursor_walk(responses: DataFrame, queries: DataFrame, max_rounds: int = 10_0
 
     The walk is followed for all runs at once, one page per round: each round joins the
     runs still walking to the answers of their next token. The rounds needed equal the
-    longest walk; the frontier and the set of requested tokens are checkpointed every
-    round, so lineage stays short and a lost executor costs at most one round.
+    longest walk; the frontier is checkpointed every round, so lineage stays short and a
+    lost executor costs at most one round.
     """
     spark = responses.sparkSession
     ensure_checkpoint_dir(spark)
-    answered = answers(responses)
+    # Every round looks up answers: compute them once.
+    answered = answers(responses).checkpoint()
     caps = responses.select("run_id", "query_id").distinct().join(
         queries.select("query_id", "max_pages"), "query_id", "left"
     ).drop("query_id")
@@ -192,7 +193,8 @@ def cursor_walk(responses: DataFrame, queries: DataFrame, max_rounds: int = 10_0
         if frontier.isEmpty():
             break
         pages.append(frontier)
-        visited = visited.unionByName(frontier.select("run_id", F.col("request_token").alias("token"))).checkpoint()
+        # Each part of the union comes from a checkpointed frontier, so lineage stays short.
+        visited = visited.unionByName(frontier.select("run_id", F.col("request_token").alias("token")))
     else:
         raise RuntimeError(f"cursor walks did not end within {max_rounds} rounds")
     walked = pages[0]
