@@ -21,6 +21,7 @@ CASES = [
     (q.export_tsv, q.EXPORT_TSV_SQL),
     (q.bronze_land, q.BRONZE_LAND_SQL),
     (q.daily_batch_run, q.DAILY_BATCH_RUN_SQL),
+    (q.report_reconciliation, q.REPORT_RECONCILIATION_SQL),
 ]
 
 

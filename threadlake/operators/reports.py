@@ -93,3 +93,48 @@ def duplicate_loads(table: DataFrame) -> DataFrame:
         .join(differ, ["label", "process_date"], "left")
         .select("label", "process_date", "n_loads", "values_differ")
     )
+
+
+MEASURE_COLUMNS = ("n_tweets", "n_conversation", "focal_conversation", "reply_focal")
+
+
+def reconcile(gold: DataFrame, table: DataFrame, label: str) -> DataFrame:
+    """Compare Gold recomputed from Silver with the latest loads of one label in the table.
+
+    Only batches present in ``gold`` are compared. Per (process_date, created_date):
+    ``status`` is ``match`` when every measure agrees, ``differs`` when some does not,
+    ``not_loaded`` when the table lacks the row and ``not_in_lake`` when only the table has
+    it; both sides' measures are returned.
+    """
+    batches = gold.select("process_date").distinct()
+    loaded = lookup_join(
+        latest_loads(table).where((F.col("label") == F.lit(label)) & F.col("process_date").isNotNull()),
+        batches,
+        ["process_date"],
+        "left_semi",
+    ).select(
+        F.col("process_date").alias("_pd"),
+        F.col("created_date").alias("_cd"),
+        *[F.col(c).alias(f"loaded_{c}") for c in MEASURE_COLUMNS],
+    )
+    fresh = gold.select("process_date", "created_date", *MEASURE_COLUMNS)
+    joined = fresh.join(
+        loaded,
+        (F.col("process_date") == F.col("_pd")) & F.col("created_date").eqNullSafe(F.col("_cd")),
+        "full",
+    )
+    same = F.lit(True)
+    for c in MEASURE_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"loaded_{c}"))
+    status = (
+        F.when(F.col("_pd").isNull(), F.lit("not_loaded"))
+        .when(F.col("process_date").isNull(), F.lit("not_in_lake"))
+        .when(same, F.lit("match"))
+        .otherwise(F.lit("differs"))
+    )
+    return joined.select(
+        F.coalesce("process_date", "_pd").alias("process_date"),
+        F.when(F.col("process_date").isNull(), F.col("_cd")).otherwise(F.col("created_date")).alias("created_date"),
+        status.alias("status"),
+        *[x for c in MEASURE_COLUMNS for x in (F.col(c), F.col(f"loaded_{c}"))],
+    )

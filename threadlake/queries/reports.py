@@ -44,6 +44,11 @@ def report_upsert(spark: SparkSession, root: str) -> DataFrame:
     return reports.merged(_history(spark, root), reports.gold_rows(_gold(spark, root), ACCOUNT_LABEL))
 
 
+def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded report rows of the tracked account checked against Gold recomputed from Silver."""
+    return reports.reconcile(_gold(spark, root), _history(spark, root), ACCOUNT_LABEL)
+
+
 def export_tsv(spark: SparkSession, root: str) -> DataFrame:
     """Gold rows as tab-separated lines for a bulk load."""
     return tsv_lines(_gold(spark, root))
@@ -132,3 +137,21 @@ UNION ALL
 SELECT '{ACCOUNT_LABEL}', process_date, created_date, n_tweets, n_conversation, focal_conversation, reply_focal,
        weekday FROM g
 """
+
+REPORT_RECONCILIATION_SQL = f"""
+WITH g AS ({DAILY_ENGAGEMENT_SQL}),
+latest AS ({REPORT_HISTORY_LATEST_SQL}),
+l AS (SELECT * FROM latest WHERE label = '{ACCOUNT_LABEL}' AND process_date IN (SELECT process_date FROM g))
+SELECT coalesce(g.process_date, l.process_date) AS process_date,
+       CASE WHEN g.process_date IS NULL THEN l.created_date ELSE g.created_date END AS created_date,
+       CASE WHEN l.process_date IS NULL THEN 'not_loaded'
+            WHEN g.process_date IS NULL THEN 'not_in_lake'
+            WHEN g.n_tweets IS NOT DISTINCT FROM l.n_tweets AND g.n_conversation IS NOT DISTINCT FROM l.n_conversation
+             AND g.focal_conversation IS NOT DISTINCT FROM l.focal_conversation
+             AND g.reply_focal IS NOT DISTINCT FROM l.reply_focal THEN 'match'
+            ELSE 'differs' END AS status,
+       g.n_tweets, l.n_tweets AS loaded_n_tweets, g.n_conversation, l.n_conversation AS loaded_n_conversation,
+       g.focal_conversation, l.focal_conversation AS loaded_focal_conversation,
+       g.reply_focal, l.reply_focal AS loaded_reply_focal
+FROM g FULL OUTER JOIN l ON g.process_date = l.process_date AND g.created_date IS NOT DISTINCT FROM l.created_date
+"""
