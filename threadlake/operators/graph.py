@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.operators.joins import lookup_join
+from threadlake.operators.joins import lookup_join, sized_join
 from threadlake.sources.tables import ensure_checkpoint_dir
 
 DAMPING = 0.85
@@ -109,33 +109,33 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, n_nodes: int) -> DataFrame:
     """Connect every node to the smallest node of its closed neighbourhood, for larger neighbours."""
     both = edges.select(F.col("b").alias("u"), F.col("a").alias("v")).union(
         edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
     )
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     # A hub node is the key of many edges: the join is size-checked and salted by the other end.
-    linked = lookup_join(edges, smallest.withColumnRenamed("u", "b"), ["b"], "inner", salt_by=["a"]).select(
+    linked = sized_join(edges, smallest.withColumnRenamed("u", "b"), ["b"], "inner", n_nodes, salt_by=["a"]).select(
         "a", F.col("m").alias("b")
     )
     return _canonical(linked)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_nodes: int) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
-    joined = lookup_join(edges, smallest, ["a"], "inner", salt_by=["b"])
+    joined = sized_join(edges, smallest, ["a"], "inner", n_nodes, salt_by=["b"])
     linked = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(
         joined.select("a", F.col("m").alias("b"))
     )
     return _canonical(linked)
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
+def _is_star_forest(edges: DataFrame, n_nodes: int) -> bool:
     """True when every edge points from a leaf to a centre that has no smaller neighbour."""
     sources = edges.select(F.col("a").alias("b")).distinct()
-    centre_with_parent = lookup_join(edges, sources, ["b"], "left_semi", salt_by=["a"])
+    centre_with_parent = sized_join(edges, sources, ["b"], "left_semi", n_nodes, salt_by=["a"])
     if not centre_with_parent.isEmpty():
         return False
     return edges.groupBy("a").count().where(F.col("count") > 1).isEmpty()
@@ -152,9 +152,11 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     current = _canonical(edges).checkpoint()
+    # Every per-node table of the rounds has at most this many rows: one size check for all joins.
+    n_nodes = current.select("a").union(current.select("b")).distinct().count()
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        if _is_star_forest(current):
+        current = _small_star(_large_star(current, n_nodes), n_nodes).checkpoint()
+        if _is_star_forest(current, n_nodes):
             break
     else:
         raise RuntimeError(f"components did not converge within {max_rounds} rounds")

@@ -112,6 +112,8 @@ def thread_alerts(
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         reached = batch.where(F.col("n_replies") >= threshold).select("conversation_id", "alert_date", "n_replies")
+        if reached.isEmpty():
+            return
         earlier = [p for p in existing_paths(spark, os.path.join(alerts, "trigger=*")) if _trigger(p) < batch_id]
         if earlier:
             seen = spark.read.schema(reached.schema).parquet(*earlier).select("conversation_id")
@@ -132,8 +134,12 @@ def _trigger(path: str) -> int:
 
 
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    """All alerts written so far."""
-    return spark.read.parquet(os.path.join(alerts, "trigger=*")).select("conversation_id", "alert_date", "n_replies")
+    """All alerts written so far (none before the first conversation reaches the threshold)."""
+    schema = "conversation_id string, alert_date date, n_replies long"
+    paths = existing_paths(spark, os.path.join(alerts, "trigger=*"))
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def hourly_counts(
