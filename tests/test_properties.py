@@ -48,13 +48,19 @@ def test_page_boundaries_do_not_change_gold(spark, small_root):
     assert gold.exceptAll(regold).isEmpty() and regold.exceptAll(gold).isEmpty()
 
 
+def _days_in_month(year: int, month: int) -> int:
+    leap = year % 4 == 0 and (year % 100 != 0 or year % 400 == 0)
+    return [31, 29 if leap else 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31][month - 1]
+
+
 def _py_created_date(text):
+    """The rule on the proleptic Gregorian calendar (year 0000 included), as yyyy-MM-dd text."""
     if text is None or not re.match(r"[0-9]{4}-[0-9]{2}-[0-9]{2}(T|\Z)", text):
         return None
-    try:
-        return dt.date.fromisoformat(text[:10])
-    except ValueError:
+    year, month, day = int(text[:4]), int(text[5:7]), int(text[8:10])
+    if not 1 <= month <= 12 or not 1 <= day <= _days_in_month(year, month):
         return None
+    return text[:10]
 
 
 def _py_valid(text):
@@ -87,7 +93,9 @@ _strings = st.one_of(_stamps, st.text(max_size=30), st.none(), _stamps.map(lambd
 @given(st.lists(_strings, min_size=1, max_size=40))
 def test_date_rules_match_plain_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "created_at string")
-    got = df.select(created_date("created_at").alias("d"), valid_created_at("created_at").alias("v")).collect()
+    got = df.select(
+        created_date("created_at").cast("string").alias("d"), valid_created_at("created_at").alias("v")
+    ).collect()
     for value, row in zip(values, got):
         assert row["d"] == _py_created_date(value), value
         assert row["v"] == _py_valid(value), value
