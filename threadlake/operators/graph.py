@@ -38,7 +38,7 @@ def reply_pagerank(
     Mass of users without outgoing edges is spread uniformly, like the teleport. With a
     uniform teleport that solution is proportional to the solution of
     ``y = (1 - d) / N + d * M y`` where dangling mass simply vanishes, so the rounds
-    iterate that simpler system - one join and one aggregation, no global sum - and the
+    iterate that simpler system - one join and one aggregation per round, no global sum - and the
     result is normalised to sum 1 at the end. Every ``check_every`` rounds the largest
     change of a normalised score over those rounds is measured; iteration stops below
     ``tolerance`` (the remaining error is then about a tenth of that for this damping).
@@ -56,9 +56,16 @@ def reply_pagerank(
     if n == 0:
         return nodes.withColumn("score", F.lit(0.0).cast("double"))
     out_weight = edges.groupBy("src_user").agg(F.sum("n_replies").alias("_w"))
+    # A zero-weight self transition per node makes every node a destination, so one
+    # aggregation per round yields the whole rank vector.
     transitions = (
         lookup_join(edges, out_weight, ["src_user"], "inner", salt_by=["dst_user"])
         .select("src_user", "dst_user", (F.col("n_replies") / F.col("_w")).alias("p"))
+        .unionByName(
+            nodes.select(
+                F.col("user_id").alias("src_user"), F.col("user_id").alias("dst_user"), F.lit(0.0).alias("p")
+            )
+        )
         .checkpoint()
     )
     base = (1.0 - damping) / n
@@ -67,14 +74,10 @@ def reply_pagerank(
     def step(current: DataFrame) -> DataFrame:
         # Ranks are one row per node: the planner broadcasts them when their size allows,
         # otherwise adaptive execution splits the partitions of users with many edges.
-        flow = (
+        return (
             transitions.join(current.withColumnRenamed("user_id", "src_user"), "src_user")
             .groupBy(F.col("dst_user").alias("user_id"))
-            .agg(F.sum(F.col("p") * F.col("y")).alias("_in"))
-        )
-        # One row per node on both sides; nodes without incoming edges keep the teleport share.
-        return nodes.join(flow, "user_id", "left").select(
-            "user_id", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("y")
+            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("p") * F.col("y"))).alias("y"))
         )
 
     def normalised(current: DataFrame) -> DataFrame:
