@@ -9,6 +9,12 @@ resumes without losing or repeating input.
 - ``maintain_engagement``: the daily engagement report kept current per batch date.
 - ``thread_alerts``: a conversation's batch in which its distinct replies reach a threshold.
 - ``hourly_counts``: posts per creation hour, each hour closed after a lateness allowance.
+
+The seen-id state of ``first_arrivals`` and ``thread_alerts`` grows with the number of
+distinct posts. On large streams run them with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass`` set to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``), which keeps
+state on executor disks and in the checkpoint instead of in the JVM heap.
 """
 
 from __future__ import annotations
