@@ -108,3 +108,30 @@ def test_empty_strings_load_as_null(spark):
 
     df = spark.createDataFrame([("", 1, " "), ("x", None, None)], "a string, b long, c string")
     assert [tuple(r) for r in empty_strings_as_null(df).collect()] == [(None, 1, " "), ("x", None, None)]
+
+
+def test_daily_run_rerun_replaces_only_its_date(spark):
+    from threadlake.plans.batch import Lake, read_gold, read_silver_posts, run_batch
+
+    lake = Lake(tempfile.mkdtemp(prefix="daily-"))
+    d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
+
+    def page(post, author, day):
+        # A made-up one-post search page.
+        return (f'{{"data": [{{"id": "{post}", "author_id": "{author}", "conversation_id": "c1", '
+                f'"created_at": "{day.isoformat()}T08:00:00.000Z", "text": "x"}}], "meta": {{}}}}')
+
+    schema = "extract_date date, file_name string, line_no int, body string"
+    lines = spark.createDataFrame(
+        [(d1, "a_r1.json", 1, page("p1", "7", d1)), (d1, "a_r1.json", 2, page("p2", "8", d1)),
+         (d2, "a_r2.json", 1, page("p3", "8", d2))],
+        schema,
+    )
+    first = sorted(map(tuple, run_batch(lines, d1, lake, "7", "acct").collect()))
+    run_batch(lines, d2, lake, "7", "acct")
+    again = sorted(map(tuple, run_batch(lines, d1, lake, "7", "acct").collect()))
+    assert first == again and first[0][4] == 1
+    run_batch(spark.createDataFrame([], schema), d1, lake, "7", "acct")
+    assert read_silver_posts(spark, lake, [d1]).count() == 0
+    assert read_gold(spark, lake, [d1]).count() == 0
+    assert read_silver_posts(spark, lake, [d2]).count() == 1 and read_gold(spark, lake, [d2]).count() == 1
