@@ -105,6 +105,6 @@ def test_salted_fallback_gives_same_report(spark, monkeypatch):
     monkeypatch.setattr(joins.lookup_join, "__defaults__", ("left", 0, None))
     monkeypatch.setattr(joins.sized_join, "__defaults__", (0, None))
     salted_report = eng.daily_engagement(posts, "7")
-    assert "BroadcastHashJoin" not in salted_report._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in salted_report._jdf.queryExecution().executedPlan().toString()
     salted = sorted(map(tuple, salted_report.collect()), key=str)
     assert broadcast == salted

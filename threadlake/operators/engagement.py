@@ -252,15 +252,11 @@ def engagement_report(
     base = totals.withColumn("_acc", F.explode(labelled)).select(
         "_acc.label", "_acc.account_id", *day_keys, "n_tweets", "n_conversation"
     )
-    # Attach labels to the account measures: an account may carry several labels.
-    account_labels = F.array(
-        *[F.struct(F.lit(acc).alias("account_id"), F.lit(label).cast("string").alias("label")) for label, acc in pairs]
-    )
-    by_label = account_part.withColumn(
-        "_labels",
-        F.filter(account_labels, lambda e: e["account_id"] == F.col("account_id")),
-    ).withColumn("_l", F.explode("_labels")).select(
-        F.col("_l.label").alias("label"), "account_id", *day_keys, "focal_conversation", "reply_focal"
+    # Attach labels to the account measures (an account may carry several labels) with a
+    # broadcast of the account list, whose size is bounded by MAX_ACCOUNTS.
+    label_table = posts.sparkSession.createDataFrame(pairs, "label string, account_id string")
+    by_label = account_part.join(F.broadcast(label_table), "account_id").select(
+        "label", "account_id", *day_keys, "focal_conversation", "reply_focal"
     )
     keys = ["label", "account_id"] + day_keys
     report = _union_sum([base, by_label], keys, list(MEASURES))
