@@ -23,11 +23,6 @@ BROADCAST_MAX_ROWS = 2_000_000
 SALT_BUCKETS = 32
 
 
-def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Count at most ``max_rows + 1`` rows of ``small`` to decide whether to broadcast it."""
-    return small.limit(max_rows + 1).count() <= max_rows
-
-
 def lookup_join(
     big: DataFrame,
     small: DataFrame,

@@ -80,7 +80,9 @@ def engagement_rollup(spark: SparkSession, root: str) -> DataFrame:
     return eng.engagement_rollup(_posts(spark, root), ACCOUNT_ID)
 
 
-def _pairs_sql(account: str, batch: bool, src: str) -> str:
+def report_pairs_sql(account: str, batch: bool, src: str) -> str:
+    """SQL of the report's pair join over view ``src``: each post row with the conversation
+    of every matching account row (``matched``), or once with null when it has none."""
     by = "p.process_date = f.process_date AND " if batch else ""
     return f"""
     WITH p AS (SELECT *, {CREATED_DATE_SQL} AS created_date FROM {src}),
@@ -91,7 +93,7 @@ def _pairs_sql(account: str, batch: bool, src: str) -> str:
 
 
 DAILY_ENGAGEMENT_SQL = f"""
-WITH pairs AS ({_pairs_sql(ACCOUNT_ID, True, "posts")})
+WITH pairs AS ({report_pairs_sql(ACCOUNT_ID, True, "posts")})
 SELECT process_date, created_date,
        CAST(count(DISTINCT id) AS BIGINT) AS n_tweets,
        CAST(count(DISTINCT conversation_id) AS BIGINT) AS n_conversation,
@@ -121,7 +123,7 @@ SELECT process_date, author_id, conversation_id FROM posts WHERE author_id = '{A
 """
 
 ENGAGEMENT_PAIRS_SQL = f"""
-WITH pairs AS ({_pairs_sql(ACCOUNT_ID, True, "posts")})
+WITH pairs AS ({report_pairs_sql(ACCOUNT_ID, True, "posts")})
 SELECT process_date, id, author_id, conversation_id, in_reply_to_user_id, created_date,
        CAST(CASE WHEN matched IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS conversation_flag,
        CAST(CASE WHEN in_reply_to_user_id = '{ACCOUNT_ID}' THEN 1 ELSE 0 END AS INTEGER) AS reply_flag
@@ -160,7 +162,7 @@ WITH latest AS (
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY process_date DESC,
       created_at ASC NULLS FIRST, author_id ASC NULLS FIRST,
       conversation_id ASC NULLS FIRST, in_reply_to_user_id ASC NULLS FIRST) = 1),
-pairs AS ({_pairs_sql(ACCOUNT_ID, False, "latest")})
+pairs AS ({report_pairs_sql(ACCOUNT_ID, False, "latest")})
 SELECT created_date,
        CAST(count(DISTINCT id) AS BIGINT) AS n_tweets,
        CAST(count(DISTINCT conversation_id) AS BIGINT) AS n_conversation,
@@ -171,7 +173,7 @@ FROM pairs GROUP BY created_date
 """
 
 ENGAGEMENT_ROLLUP_SQL = f"""
-WITH pairs AS ({_pairs_sql(ACCOUNT_ID, False, "posts")}),
+WITH pairs AS ({report_pairs_sql(ACCOUNT_ID, False, "posts")}),
 lv AS (
   SELECT 'day' AS level, created_date AS period_start, * FROM pairs WHERE created_date IS NOT NULL
   UNION ALL

@@ -11,7 +11,7 @@ from threadlake.operators.engagement import daily_engagement
 from threadlake.plans.batch import Lake, run_batch
 from threadlake.queries.bronze import BRONZE_TO_SILVER_SQL
 from threadlake.queries.common import ACCOUNT_ID, ACCOUNT_LABEL
-from threadlake.queries.engagement import DAILY_ENGAGEMENT_SQL, _pairs_sql
+from threadlake.queries.engagement import DAILY_ENGAGEMENT_SQL, report_pairs_sql
 from threadlake.sinks.lake import land_runs, read_landed, tsv_lines
 from threadlake.sources.tables import BRONZE_LINES, ENGAGEMENT_HISTORY, POSTS, read_table, scratch_dir
 
@@ -107,7 +107,7 @@ FROM bronze_lines WHERE body <> ''
 DAILY_BATCH_RUN_SQL = f"""
 WITH silver AS (SELECT * FROM ({BRONZE_TO_SILVER_SQL})
                 WHERE process_date = (SELECT max(extract_date) FROM bronze_lines)),
-pairs AS ({_pairs_sql(ACCOUNT_ID, True, "silver")})
+pairs AS ({report_pairs_sql(ACCOUNT_ID, True, "silver")})
 SELECT process_date, created_date,
        CAST(count(DISTINCT id) AS BIGINT) AS n_tweets,
        CAST(count(DISTINCT conversation_id) AS BIGINT) AS n_conversation,
