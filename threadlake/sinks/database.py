@@ -78,16 +78,19 @@ def replace_rows(
     target_cols = table_columns(spark, url, table, properties)
     rows = _by_name(df, target_cols)
     staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
-    rows.write.jdbc(url, staging, mode="errorifexists", properties=properties)
     cols = ", ".join(rows.columns)
     match = " AND ".join(f"t.{k} = s.{k}" for k in keys)
     jvm = spark.sparkContext._jvm
+    if properties.get("driver"):
+        jvm.java.lang.Class.forName(properties["driver"])
     java_props = jvm.java.util.Properties()
     for k, v in properties.items():
         if k != "driver":
             java_props.setProperty(k, v)
     conn = jvm.java.sql.DriverManager.getConnection(url, java_props)
     try:
+        # Parallel write of the fresh rows into a staging table this call creates.
+        rows.write.jdbc(url, staging, mode="errorifexists", properties=properties)
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
         try:
@@ -99,9 +102,15 @@ def replace_rows(
             raise
         finally:
             stmt.close()
-        conn.setAutoCommit(True)
-        drop = conn.createStatement()
-        drop.executeUpdate(f"DROP TABLE {staging}")
-        drop.close()
     finally:
-        conn.close()
+        try:
+            conn.setAutoCommit(True)
+            drop = conn.createStatement()
+            try:
+                drop.executeUpdate(f"DROP TABLE {staging}")
+            except Exception:
+                pass  # the staging write failed before creating the table
+            finally:
+                drop.close()
+        finally:
+            conn.close()
