@@ -64,13 +64,13 @@ def _py_created_date(text):
 
 
 def _py_valid(text):
+    """Exact yyyy-MM-ddTHH:mm:ss.SSSZ naming a real instant (proleptic calendar, no leap seconds)."""
     if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z", text):
         return False
-    try:
-        dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%S.%fZ")
-        return True
-    except ValueError:
+    if _py_created_date(text) is None:
         return False
+    hour, minute, second = int(text[11:13]), int(text[14:16]), int(text[17:19])
+    return hour <= 23 and minute <= 59 and second <= 59
 
 
 _digits = st.text("0123456789", min_size=1, max_size=4)
