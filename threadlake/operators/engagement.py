@@ -304,27 +304,45 @@ def engagement_rollup(posts: DataFrame, account_id: str) -> DataFrame:
     """Engagement per day, per ISO week and overall, all rows forming one batch.
 
     Distinct counts are recomputed at each level; the account measures are sums and add
-    up from the day level. The 'all' level includes rows without a creation date.
+    up from the day level. The 'all' level includes rows without a creation date. The
+    day level is the daily report itself; each week or overall distinct count is its own
+    single-column aggregation, so no row is expanded into several copies.
     """
     daily = daily_engagement(posts, account_id, batch_cols=())
-    levels = F.array(
-        F.struct(F.lit("day").alias("level"), F.col("created_date").alias("period_start")),
-        F.struct(F.lit("week").alias("level"), iso_week_start("created_date").alias("period_start")),
-        F.struct(F.lit("all").alias("level"), F.lit(None).cast("date").alias("period_start")),
+    days = daily.where(F.col("created_date").isNotNull()).select(
+        F.lit("day").alias("level"), F.col("created_date").alias("period_start"), *MEASURES
     )
-    sums = (
-        daily.withColumn("_lvl", F.explode(levels))
-        .where((F.col("_lvl.level") == "all") | F.col("_lvl.period_start").isNotNull())
-        .select("_lvl.level", "_lvl.period_start", "focal_conversation", "reply_focal")
+    week = iso_week_start("created_date")
+    week_sums = (
+        daily.where(F.col("created_date").isNotNull())
+        .groupBy(F.lit("week").alias("level"), week.alias("period_start"))
+        .agg(F.sum("focal_conversation").alias("focal_conversation"), F.sum("reply_focal").alias("reply_focal"))
     )
-    rows = posts.select(
-        "id", "conversation_id", created_date("created_at").alias("created_date")
-    ).withColumn("_lvl", F.explode(levels)).where(
-        (F.col("_lvl.level") == "all") | F.col("_lvl.period_start").isNotNull()
-    ).select("_lvl.level", "_lvl.period_start", "id", "conversation_id")
-    distinct = rows.groupBy("level", "period_start").agg(
-        F.count_distinct("id").alias("n_tweets"),
-        F.count_distinct("conversation_id").alias("n_conversation"),
+    all_sums = daily.groupBy(F.lit("all").alias("level"), F.lit(None).cast("date").alias("period_start")).agg(
+        F.sum("focal_conversation").alias("focal_conversation"), F.sum("reply_focal").alias("reply_focal")
     )
+    dated = posts.select(created_date("created_at").alias("created_date"), "id", "conversation_id")
+
+    def distinct_per_week(col: str, name: str) -> DataFrame:
+        return (
+            dated.where(F.col("created_date").isNotNull())
+            .groupBy(F.lit("week").alias("level"), week.alias("period_start"))
+            .agg(F.count_distinct(col).alias(name))
+        )
+
+    def distinct_overall(col: str, name: str) -> DataFrame:
+        return dated.groupBy(F.lit("all").alias("level"), F.lit(None).cast("date").alias("period_start")).agg(
+            F.count_distinct(col).alias(name)
+        )
+
+    parts = [
+        days,
+        week_sums,
+        all_sums,
+        distinct_per_week("id", "n_tweets"),
+        distinct_per_week("conversation_id", "n_conversation"),
+        distinct_overall("id", "n_tweets"),
+        distinct_overall("conversation_id", "n_conversation"),
+    ]
     keys = ["level", "period_start"]
-    return _union_sum([distinct, sums], keys, list(MEASURES)).select(*keys, *MEASURES)
+    return _union_sum(parts, keys, list(MEASURES)).select(*keys, *MEASURES)
