@@ -135,3 +135,12 @@ def test_daily_run_rerun_replaces_only_its_date(spark):
     assert read_silver_posts(spark, lake, [d1]).count() == 0
     assert read_gold(spark, lake, [d1]).count() == 0
     assert read_silver_posts(spark, lake, [d2]).count() == 1 and read_gold(spark, lake, [d2]).count() == 1
+
+
+def test_append_twice_doubles_merge_twice_does_not(spark, odd_root):
+    table = q._history(spark, odd_root)
+    fresh = ops.gold_rows(q._gold(spark, odd_root), "harborline", loaded_at=dt.datetime(2024, 5, 1))
+    n_table, n_fresh = table.count(), fresh.count()
+    assert ops.appended(ops.appended(table, fresh), fresh).count() == n_table + 2 * n_fresh
+    merged_once = ops.merged(table, fresh).count()
+    assert ops.merged(ops.merged(table, fresh), fresh).count() == merged_once
