@@ -92,13 +92,20 @@ def reply_pagerank(
             ranks = step(ranks)
         ranks = ranks.checkpoint()
         done += check_every
-        change = (
-            normalised(ranks)
-            .join(normalised(previous).withColumnRenamed("score", "_old"), "user_id")
-            .agg(F.max(F.abs(F.col("score") - F.col("_old"))))
-            .first()[0]
+        # One aggregation per window gives an upper bound on the largest change of a
+        # normalised score: |y/S - o/T| <= |y - o| / S + o * |1/S - 1/T|.
+        w = (
+            ranks.join(previous.withColumnRenamed("y", "_old"), "user_id")
+            .agg(
+                F.max(F.abs(F.col("y") - F.col("_old"))).alias("diff"),
+                F.sum("y").alias("s"),
+                F.sum("_old").alias("t"),
+                F.max("_old").alias("top"),
+            )
+            .first()
         )
-        if change is not None and change < tolerance:
+        change = w["diff"] / w["s"] + w["top"] * abs(1.0 / w["s"] - 1.0 / w["t"])
+        if change < tolerance:
             break
     return normalised(ranks)
 
