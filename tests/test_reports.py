@@ -84,6 +84,12 @@ def test_landing_rerun_replaces_one_file(spark):
     land_runs(lines.where(F.col("file_name") == "b_r1.json").withColumn("body", F.lit('{"meta": {"x": 1}}')), root, staging)
     again = sorted(map(tuple, read_landed(spark, root).collect()))
     assert again == first[:2] + [(d, "b_r1.json", 1, '{"meta": {"x": 1}}')]
+    odd_names = spark.createDataFrame(
+        [(d, "my run+1 %2.json", 1, '{"meta": {}}'), (d, "a=b.json", 1, '{"meta": {}}')], lines.schema
+    )
+    other = os.path.join(base, "other")
+    land_runs(odd_names, other, staging)
+    assert sorted(r["file_name"] for r in read_landed(spark, other).collect()) == ["a=b.json", "my run+1 %2.json"]
     broken = lines.withColumn("body", F.when(F.col("line_no") == 3, F.raise_error("fetch failed")).otherwise(F.col("body")))
     with pytest.raises(Exception):
         land_runs(broken, root, staging)
