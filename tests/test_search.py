@@ -17,6 +17,7 @@ CASES = [
     (q.missing_slices, q.MISSING_SLICES_SQL),
     (q.fetch_health, q.FETCH_HEALTH_SQL),
     (q.cursor_walk, q.CURSOR_WALK_SQL),
+    (q.slice_coverage_daily, q.SLICE_COVERAGE_DAILY_SQL),
 ]
 
 

@@ -211,3 +211,23 @@ def cursor_walk(responses: DataFrame, queries: DataFrame, max_rounds: int = 10_0
         F.col("result_count").cast("int").alias("result_count"),
         "stop_reason",
     )
+
+
+def slice_coverage(queries: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per tracked search and UTC day: planned slices, slices covered by a successful first
+    request, and slices still to fetch."""
+    covered = (
+        responses.where(F.col("request_token").isNull() & (F.col("status") == 200))
+        .select("query_id", "slice_start", F.lit(1).alias("_covered"))
+        .distinct()
+    )
+    return (
+        time_slices(queries)
+        .join(covered, ["query_id", "slice_start"], "left")
+        .groupBy("query_id", utc_date("slice_start").alias("slice_date"))
+        .agg(
+            F.count(F.lit(1)).alias("n_slices"),
+            F.count("_covered").alias("n_covered"),
+        )
+        .withColumn("n_missing", F.col("n_slices") - F.col("n_covered"))
+    )

@@ -31,6 +31,11 @@ def missing_slices(spark: SparkSession, root: str) -> DataFrame:
     return search.missing_slices(_queries(spark, root), _responses(spark, root))
 
 
+def slice_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Planned, covered and missing one-hour slices per tracked search and UTC day."""
+    return search.slice_coverage(_queries(spark, root), _responses(spark, root))
+
+
 def fetch_health(spark: SparkSession, root: str) -> DataFrame:
     """Daily fetch health per query."""
     return search.fetch_health(_responses(spark, root))
@@ -102,3 +107,13 @@ SELECT w.run_id, CAST(w.page_no AS INTEGER) AS page_no, w.request_token, w.respo
               THEN 'unanswered' END AS stop_reason
 FROM walk w JOIN caps c ON c.run_id = w.run_id
 """
+
+SLICE_COVERAGE_DAILY_SQL = f"""
+WITH s AS {_SLICES},
+c AS (SELECT DISTINCT query_id, slice_start FROM search_responses WHERE request_token IS NULL AND status = 200)
+SELECT s.query_id, CAST(s.slice_start AT TIME ZONE 'UTC' AS DATE) AS slice_date,
+       CAST(count(*) AS BIGINT) AS n_slices, CAST(count(c.query_id) AS BIGINT) AS n_covered,
+       CAST(count(*) - count(c.query_id) AS BIGINT) AS n_missing
+FROM s LEFT JOIN c ON c.query_id = s.query_id AND c.slice_start = s.slice_start
+GROUP BY 1, 2
+"""
