@@ -36,6 +36,7 @@ CASES = [
     (q.user_profiles_latest, q.USER_PROFILES_LATEST_SQL),
     (q.username_history, q.USERNAME_HISTORY_SQL),
     (q.posts_with_authors, q.POSTS_WITH_AUTHORS_SQL),
+    (q.user_activity, q.USER_ACTIVITY_SQL),
 ]
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.functions.dates import created_date
 from threadlake.operators.joins import lookup_join
 
 
@@ -66,3 +67,45 @@ def posts_with_authors(posts: DataFrame, users: DataFrame) -> DataFrame:
         ["author_id", "process_date"],
         "left",
     ).select("id", "process_date", "author_id", "profile_date", "username")
+
+
+def user_activity(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per user seen as author, reply target or user row: latest username, distinct
+    posts written, replies sent and received, and first / last creation date of their posts.
+
+    The per-user summaries are unioned and combined by one aggregation, so a popular user
+    is one row per summary rather than a hot key in a join.
+    """
+    dated = posts.withColumn("created_date", created_date("created_at"))
+    authored = dated.where(F.col("author_id").isNotNull()).groupBy(F.col("author_id").alias("user_id")).agg(
+        F.count_distinct("id").alias("n_posts"),
+        F.count_distinct(F.when(F.col("in_reply_to_user_id").isNotNull(), F.col("id"))).alias("n_replies_sent"),
+        F.min("created_date").alias("first_post_date"),
+        F.max("created_date").alias("last_post_date"),
+    )
+    received = (
+        posts.where(F.col("in_reply_to_user_id").isNotNull())
+        .groupBy(F.col("in_reply_to_user_id").alias("user_id"))
+        .agg(F.count_distinct("id").alias("n_replies_received"))
+    )
+    names = user_profiles_latest(users).select(F.col("id").alias("user_id"), "username")
+    parts = [authored, received, names]
+    cols = {
+        "username": "string",
+        "n_posts": "bigint",
+        "n_replies_sent": "bigint",
+        "n_replies_received": "bigint",
+        "first_post_date": "date",
+        "last_post_date": "date",
+    }
+    aligned = [
+        p.select("user_id", *[(F.col(c) if c in p.columns else F.lit(None)).cast(t).alias(c) for c, t in cols.items()])
+        for p in parts
+    ]
+    combined = aligned[0].unionByName(aligned[1]).unionByName(aligned[2])
+    return combined.groupBy("user_id").agg(
+        F.max("username").alias("username"),
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("n_posts", "n_replies_sent", "n_replies_received")],
+        F.max("first_post_date").alias("first_post_date"),
+        F.max("last_post_date").alias("last_post_date"),
+    )

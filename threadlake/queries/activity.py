@@ -145,6 +145,11 @@ def posts_with_authors(spark: SparkSession, root: str) -> DataFrame:
     return profiles.posts_with_authors(_posts(spark, root), _users(spark, root))
 
 
+def user_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: latest handle, posts written, replies sent and received, active days."""
+    return profiles.user_activity(_posts(spark, root), _users(spark, root))
+
+
 def approx_daily_distinct(spark: SparkSession, root: str) -> DataFrame:
     """Sketch estimates of daily distinct posts and conversations."""
     return approx.approx_daily_distinct(_posts(spark, root))
@@ -367,3 +372,21 @@ SELECT p.id, p.process_date, p.author_id, k.profile_date, pr.username
 FROM posts p LEFT JOIN k ON k.author_id = p.author_id AND k.process_date = p.process_date
 LEFT JOIN pr ON pr.author_id = k.author_id AND pr.profile_date = k.profile_date
 """
+
+USER_ACTIVITY_SQL = f"""
+WITH p AS {_P},
+a AS (SELECT author_id AS user_id, count(DISTINCT id) AS n_posts,
+             count(DISTINCT CASE WHEN in_reply_to_user_id IS NOT NULL THEN id END) AS n_replies_sent,
+             min(created_date) AS first_post_date, max(created_date) AS last_post_date
+      FROM p WHERE author_id IS NOT NULL GROUP BY 1),
+r AS (SELECT in_reply_to_user_id AS user_id, count(DISTINCT id) AS n_replies_received
+      FROM posts WHERE in_reply_to_user_id IS NOT NULL GROUP BY 1),
+u AS (SELECT id AS user_id, username FROM ({USER_PROFILES_LATEST_SQL})),
+ids AS (SELECT user_id FROM a UNION SELECT user_id FROM r UNION SELECT user_id FROM u)
+SELECT ids.user_id, u.username,
+       CAST(coalesce(a.n_posts, 0) AS BIGINT) AS n_posts,
+       CAST(coalesce(a.n_replies_sent, 0) AS BIGINT) AS n_replies_sent,
+       CAST(coalesce(r.n_replies_received, 0) AS BIGINT) AS n_replies_received,
+       a.first_post_date, a.last_post_date
+FROM ids LEFT JOIN a USING (user_id) LEFT JOIN r USING (user_id) LEFT JOIN u USING (user_id)
+"""
