@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.dates import created_date, iso_week_start, weekday
 from threadlake.operators.joins import BROADCAST_MAX_ROWS, lookup_join, sized_join
+from threadlake.sources.tables import ensure_checkpoint_dir
 
 # Upper bound on tracked accounts handled in one report; they are passed to the scan as a
 # literal IN list and attached to every day row.
@@ -164,10 +165,14 @@ def _account_measures(
     by_other = F.col("author_id").isNotNull() & (F.col("author_id") != F.col("account_id"))
     is_reply = F.col("in_reply_to_user_id") == F.col("account_id")
 
+    # k is small (the accounts' threads) but needed by a size check and by the joins:
+    # written once to the checkpoint folder, the scan for the accounts' rows runs once.
+    ensure_checkpoint_dir(rows.sparkSession)
     k = (
         touching.where((F.col("author_id") == F.col("account_id")) & F.col("conversation_id").isNotNull())
         .groupBy("account_id", *batch_cols, "conversation_id")
         .agg(F.count(F.lit(1)).alias("k"))
+        .checkpoint()
     )
 
     if counting == "posts":
