@@ -1,19 +1,12 @@
-"""Scratch folders come only from the session's shared checkpoint setting."""
+"""Scratch folders come from the session's shared checkpoint folder."""
 
 from __future__ import annotations
 
-import pytest
+from threadlake.sources.tables import scratch_dir, shared_folder
 
-from threadlake.sources.tables import scratch_dir
 
-
-def test_scratch_dir_needs_checkpoint_setting(spark):
-    base = spark.conf.get("spark.checkpoint.dir")
+def test_scratch_dirs_are_fresh_folders_under_the_shared_folder(spark):
+    base = shared_folder(spark)
     first, second = scratch_dir(spark, "x"), scratch_dir(spark, "x")
-    assert first.startswith(base) and first != second
-    spark.conf.unset("spark.checkpoint.dir")
-    try:
-        with pytest.raises(RuntimeError):
-            scratch_dir(spark, "x")
-    finally:
-        spark.conf.set("spark.checkpoint.dir", base)
+    assert first.startswith(base) and second.startswith(base) and first != second
+    assert spark.sparkContext.getCheckpointDir() is not None

@@ -31,27 +31,31 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or the folder set on
+    the SparkContext when that setting is absent."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise RuntimeError(
+            "no shared checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+            "to shared storage before running jobs that keep intermediate tables"
+        )
+    return base
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory.
+    """A fresh folder under the cluster's shared checkpoint folder.
 
     Jobs that materialise intermediate tables (iterative graph rounds, landed files,
     streaming state) write them here, so the data survives the loss of an executor and
-    is visible to every node. The folder comes from ``spark.checkpoint.dir``.
+    is visible to every node.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running "
-            "jobs that keep intermediate tables"
-        )
+    base = shared_folder(spark)
     ensure_checkpoint_dir(spark)
     return os.path.join(base, "threadlake", f"{purpose}-{uuid.uuid4().hex}")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write to the session's shared checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set")
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
