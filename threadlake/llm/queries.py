@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlake.llm import copies, decontamination, language, lines, packing, personal, similarity, urls
+from threadlake.llm import copies, decontamination, language, lines, packing, passages, personal, similarity, urls
 from threadlake.llm.storage import sized, stored, text_or_empty
 from threadlake.sources.tables import read_table
 
@@ -115,3 +115,17 @@ def document_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group it forms with others whose four-word shingles agree by at least 85 percent."""
     docs = read_table(spark, root, DOCUMENTS)
     return similarity.similar_groups(docs, n_words=4, similarity=0.85)
+
+
+def document_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the bytes it loses because 100-byte strings of it occurred earlier, and a digest of the rest."""
+    docs = read_table(spark, root, DOCUMENTS).select("doc_id", "text")
+    removed = stored(passages.repeated_passages(docs), "removed-passages")
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return passages.remaining_bytes(docs, removed).select(
+        "doc_id",
+        F.col("n_bytes").cast("long").alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"),
+    )
