@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlake.llm import copies, decontamination, language, lines, packing, passages, personal, similarity, urls
+from threadlake.llm import content, copies, decontamination, language, lines, packing, passages, personal, similarity, urls
 from threadlake.llm.storage import sized, stored, text_or_empty
 from threadlake.sources.tables import read_table
 
@@ -129,3 +129,10 @@ def document_passages(spark: SparkSession, root: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("rest", 256).alias("kept_sha256"),
     )
+
+
+def page_content(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, notices, comments and markup."""
+    pages = read_table(spark, root, PAGES)
+    text = content.extract_content(pages, content.train_content_model(pages))
+    return text.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
