@@ -15,6 +15,9 @@ def _page(n: int, token: str | None) -> str:
     return json.dumps({"data": [post], "meta": meta}, ensure_ascii=False)
 
 
+_busy: set[str] = set()
+
+
 def fetch(url: str, headers: dict) -> tuple[int, str]:
     params = parse_qs(urlparse(url).query)
     query = params["query"][0]
@@ -24,6 +27,9 @@ def fetch(url: str, headers: dict) -> tuple[int, str]:
         return 200, _page(n, f"t{n}" if n < 7 else None)
     if query == "loop":
         return 200, _page(1, "same")
+    if query == "busy once" and url not in _busy:
+        _busy.add(url)
+        return 429, "{}"
     if query == "error":
         return (200, _page(1, "t1")) if token is None else (503, "<html>unavailable</html>")
     return 200, _page(1, "")

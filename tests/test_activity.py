@@ -111,3 +111,13 @@ def test_approx_top_conversations_bounds(spark, odd_root):
             assert abs(got[(day, conv)] - n) <= 0.001 * day_n
         if share < 0.009:
             assert (day, conv) not in got
+
+
+def test_response_latency_is_in_whole_seconds(spark):
+    from threadlake.operators.activity import focal_response_latency
+
+    rows = [("a", "1", "1", "2024-03-01T10:00:00.900Z"), ("b", "2", "1", "2024-03-01T10:00:01.100Z"),
+            ("a", "3", "3", "2024-03-01T10:00:00.100Z"), ("b", "4", "3", "2024-03-01T10:00:02.200Z")]
+    posts = spark.createDataFrame(rows, "author_id string, id string, conversation_id string, created_at string")
+    got = {r["conversation_id"]: r["response_seconds"] for r in focal_response_latency(posts, "a").collect()}
+    assert got == {"1": 0, "3": 2}

@@ -86,12 +86,12 @@ def test_components_of_long_chain(spark):
     assert got["x2"] == "x1" and got["x1"] == "x1"
 
 
-def test_components_with_salted_joins(spark, monkeypatch):
+def test_components_with_shuffle_joins(spark, monkeypatch):
     import threadlake.operators.joins as joins
     from threadlake.operators.graph import connected_components
 
-    monkeypatch.setattr(joins.lookup_join, "__defaults__", ("left", 0, None))
-    monkeypatch.setattr(joins.sized_join, "__defaults__", (0, None))
+    monkeypatch.setattr(joins.lookup_join, "__defaults__", ("left", 0))
+    monkeypatch.setattr(joins.sized_join, "__defaults__", (0,))
     pairs = [("b", "a"), ("c", "b"), ("d", "c"), ("z", "y"), ("hub", "a"), ("hub", "q")]
     got = {r["user_id"]: r["component"] for r in connected_components(spark.createDataFrame(pairs, "a string, b string")).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "hub": "a", "q": "a", "y": "y", "z": "y"}

@@ -84,6 +84,9 @@ def test_landing_rerun_replaces_one_file(spark):
     land_runs(lines.where(F.col("file_name") == "b_r1.json").withColumn("body", F.lit('{"meta": {"x": 1}}')), root, staging)
     again = sorted(map(tuple, read_landed(spark, root).collect()))
     assert again == first[:2] + [(d, "b_r1.json", 1, '{"meta": {"x": 1}}')]
+    land_runs(lines.where(F.col("file_name") == "b_r1.json").withColumn("body", F.lit("")), root, staging)
+    assert sorted(map(tuple, read_landed(spark, root).collect())) == first[:2]
+    land_runs(lines.where(F.col("file_name") == "b_r1.json").withColumn("body", F.lit('{"meta": {"x": 1}}')), root, staging)
     odd_names = spark.createDataFrame(
         [(d, "my run+1 %2.json", 1, '{"meta": {}}'), (d, "a=b.json", 1, '{"meta": {}}')], lines.schema
     )

@@ -7,6 +7,8 @@ import os
 import tempfile
 from urllib.parse import parse_qs, urlparse
 
+import pytest
+
 from threadlake.plans.fetch import fetch_pages, search_to_bronze
 from threadlake.sinks.lake import read_landed
 from threadlake.sources.search import hour_slices, request_url
@@ -31,13 +33,18 @@ def test_slices_and_encoding():
 def test_paging_stops(spark):
     t0, t1 = dt.datetime(2024, 3, 1, 10, tzinfo=UTC), dt.datetime(2024, 3, 1, 11, tzinfo=UTC)
     queries = _queries(spark, [(1, "seven pages", "a", t0, t1, 5, 10), (2, "seven pages", "b", t0, t1, None, 10),
-                               (3, "loop", "c", t0, t1, None, 10), (4, "error", "d", t0, t1, None, 10),
+                               (3, "loop", "c", t0, t1, None, 10), (4, "busy once", "d", t0, t1, None, 10),
                                (5, "once", "e", t0, t1, 5, 10)])
     pages = fetch_pages(spark, queries, "https://api.example.com", fetcher="tests.fake_search:fetch")
     counts = {r["query_id"]: r["count"] for r in pages.groupBy("query_id").count().collect()}
-    assert counts == {1: 5, 2: 7, 3: 2, 4: 2, 5: 1}
-    statuses = [r["status"] for r in pages.where("query_id = 4").orderBy("page_no").collect()]
-    assert statuses == [200, 503]
+    assert counts == {1: 5, 2: 7, 3: 2, 4: 1, 5: 1}
+
+
+def test_lasting_error_fails_the_job(spark):
+    t0, t1 = dt.datetime(2024, 3, 1, 10, tzinfo=UTC), dt.datetime(2024, 3, 1, 11, tzinfo=UTC)
+    queries = _queries(spark, [(4, "error", "d", t0, t1, None, 10)])
+    with pytest.raises(Exception, match="status 503"):
+        fetch_pages(spark, queries, "https://api.example.com", fetcher="tests.fake_search:fetch").collect()
 
 
 def test_search_lands_bronze(spark):

@@ -1,4 +1,4 @@
-"""Skew helpers: salted joins equal broadcast joins, and salted top-k equals brute force."""
+"""Shuffle joins equal broadcast joins and copy nothing; salted top-k equals brute force."""
 
 from __future__ import annotations
 
@@ -22,12 +22,18 @@ def sides(spark):
     return big, small
 
 
+def test_shuffle_join_does_not_copy_the_small_side(sides):
+    big, small = sides
+    plan = sized_join(big, small, ["key"], "inner", small_rows=10, max_rows=5)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Expand" not in plan
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_broadcast(sides, how):
+def test_shuffle_join_equals_broadcast(sides, how):
     big, small = sides
     broadcast = Counter(map(tuple, sized_join(big, small, ["key"], how, small_rows=1).collect()))
-    salted = Counter(map(tuple, sized_join(big, small, ["key"], how, small_rows=10, max_rows=5, salt_by=["row"]).collect()))
-    assert broadcast == salted and sum(broadcast.values()) > 0
+    shuffled = Counter(map(tuple, sized_join(big, small, ["key"], how, small_rows=10, max_rows=5).collect()))
+    assert broadcast == shuffled and sum(broadcast.values()) > 0
 
 
 def test_top_k_matches_brute_force(spark):

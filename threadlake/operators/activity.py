@@ -274,9 +274,9 @@ def focal_response_latency(posts: DataFrame, account_id: str) -> DataFrame:
         "conversation_id",
         "root_created_at",
         "first_response_at",
-        (
-            F.unix_seconds(created_timestamp("first_response_at"))
-            - F.unix_seconds(created_timestamp("root_created_at"))
+        F.floor(
+            (F.unix_millis(created_timestamp("first_response_at")) - F.unix_millis(created_timestamp("root_created_at")))
+            / 1000
         ).alias("response_seconds"),
     )
 

@@ -29,7 +29,7 @@ def reply_graph(posts: DataFrame) -> DataFrame:
 def reply_pagerank(
     posts: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-7,
     check_every: int = 10,
     max_rounds: int = 1000,
 ) -> DataFrame:
@@ -40,8 +40,9 @@ def reply_pagerank(
     ``y = (1 - d) / N + d * M y`` where dangling mass simply vanishes, so the rounds
     iterate that simpler system - one join and one aggregation per round, no global sum - and the
     result is normalised to sum 1 at the end. Every ``check_every`` rounds the largest
-    change of a normalised score over those rounds is measured; iteration stops below
-    ``tolerance`` (the remaining error is then about a tenth of that for this damping).
+    change of a normalised score over those rounds is measured; iteration stops when it is
+    below ``tolerance`` times the average score, so the precision does not depend on the
+    number of users. Raises when ``max_rounds`` do not suffice.
     """
     spark = posts.sparkSession
     ensure_checkpoint_dir(spark)
@@ -59,7 +60,7 @@ def reply_pagerank(
     # A zero-weight self transition per node makes every node a destination, so one
     # aggregation per round yields the whole rank vector.
     transitions = (
-        lookup_join(edges, out_weight, ["src_user"], "inner", salt_by=["dst_user"])
+        lookup_join(edges, out_weight, ["src_user"], "inner")
         .select("src_user", "dst_user", (F.col("n_replies") / F.col("_w")).alias("p"))
         .unionByName(
             nodes.select(
@@ -105,9 +106,9 @@ def reply_pagerank(
             .first()
         )
         change = w["diff"] / w["s"] + w["top"] * abs(1.0 / w["s"] - 1.0 / w["t"])
-        if change < tolerance:
-            break
-    return normalised(ranks)
+        if change * n < tolerance:
+            return normalised(ranks)
+    raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def _large_star(edges: DataFrame, n_nodes: int) -> DataFrame:
     )
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     # A hub node is the key of many edges: the join is size-checked and salted by the other end.
-    linked = sized_join(edges, smallest.withColumnRenamed("u", "b"), ["b"], "inner", n_nodes, salt_by=["a"]).select(
+    linked = sized_join(edges, smallest.withColumnRenamed("u", "b"), ["b"], "inner", n_nodes).select(
         "a", F.col("m").alias("b")
     )
     return _canonical(linked)
@@ -135,7 +136,7 @@ def _large_star(edges: DataFrame, n_nodes: int) -> DataFrame:
 def _small_star(edges: DataFrame, n_nodes: int) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
-    joined = sized_join(edges, smallest, ["a"], "inner", n_nodes, salt_by=["b"])
+    joined = sized_join(edges, smallest, ["a"], "inner", n_nodes)
     linked = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(
         joined.select("a", F.col("m").alias("b"))
     )
@@ -145,7 +146,7 @@ def _small_star(edges: DataFrame, n_nodes: int) -> DataFrame:
 def _is_star_forest(edges: DataFrame, n_nodes: int) -> bool:
     """True when every edge points from a leaf to a centre that has no smaller neighbour."""
     sources = edges.select(F.col("a").alias("b")).distinct()
-    centre_with_parent = sized_join(edges, sources, ["b"], "left_semi", n_nodes, salt_by=["a"])
+    centre_with_parent = sized_join(edges, sources, ["b"], "left_semi", n_nodes)
     if not centre_with_parent.isEmpty():
         return False
     return edges.groupBy("a").count().where(F.col("count") > 1).isEmpty()
@@ -185,7 +186,7 @@ def reply_components(posts: DataFrame) -> DataFrame:
     labels = connected_components(edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_members"))
     # One component may hold most users: attach sizes with a size-checked, salted join.
-    return lookup_join(labels, sizes, ["component"], "inner", salt_by=["user_id"]).select(
+    return lookup_join(labels, sizes, ["component"], "inner").select(
         "user_id", "component", "n_members"
     )
 
@@ -212,7 +213,7 @@ def reply_reach(posts: DataFrame, account_id: str, max_hops: int = 3) -> DataFra
     for hop in range(1, max_hops + 1):
         found = (
             # Replies to a popular user are many rows of one key: size-checked, salted join.
-            lookup_join(edges, frontier, ["v"], "left_semi", salt_by=["u"])
+            lookup_join(edges, frontier, ["v"], "left_semi")
             .select(F.col("u").alias("user_id"))
             .distinct()
             .join(reached, "user_id", "left_anti")

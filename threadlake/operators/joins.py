@@ -1,9 +1,8 @@
 """Join helpers with an explicit size check before broadcasting.
 
 A side is broadcast only after counting it: below the bound every executor gets a copy
-and the large side is not shuffled at all. Above it the join is a shuffle join on salted
-keys, so a key holding a large share of the big side is spread over many tasks instead of
-landing in one.
+and the large side is not shuffled at all. Above it the join is a plain shuffle join;
+adaptive execution splits the partitions of keys that turn out to be hot, and only those.
 """
 
 from __future__ import annotations
@@ -18,10 +17,6 @@ from pyspark.sql import functions as F
 # a few hundred megabytes at most.
 BROADCAST_MAX_ROWS = 2_000_000
 
-# Salt buckets for the shuffle fallback: the big side's rows of one key are split over
-# this many tasks, and the small side is replicated this many times.
-SALT_BUCKETS = 32
-
 
 def lookup_join(
     big: DataFrame,
@@ -29,16 +24,14 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     max_rows: int = BROADCAST_MAX_ROWS,
-    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` on equal ``on`` columns, broadcasting ``small`` when it fits.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``; the big side is always
-    the preserved one. ``salt_by`` names big-side columns that spread one key's rows in
-    the fallback (default: all big-side columns).
+    the preserved one.
     """
     small_rows = small.limit(max_rows + 1).count()
-    return sized_join(big, small, on, how, small_rows, max_rows, salt_by)
+    return sized_join(big, small, on, how, small_rows, max_rows)
 
 
 def sized_join(
@@ -48,15 +41,6 @@ def sized_join(
     how: str,
     small_rows: int,
     max_rows: int = BROADCAST_MAX_ROWS,
-    salt_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """``lookup_join`` for a small side whose row count is already known."""
-    on = list(on)
-    if small_rows <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    salt_cols = list(salt_by) if salt_by else big.columns
-    salted = big.withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(SALT_BUCKETS))
-    )
-    replicated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-    return salted.join(replicated, on + ["_salt"], how).drop("_salt")
+    return big.join(F.broadcast(small) if small_rows <= max_rows else small, list(on), how)

@@ -298,8 +298,8 @@ x AS (SELECT r.conversation_id, min(v.created_at) AS first_response_at FROM r JO
       ON v.conversation_id = r.conversation_id AND v.author_id IS NOT NULL AND v.author_id <> '{ACCOUNT_ID}'
       AND v.created_at >= r.root_created_at GROUP BY 1)
 SELECT r.conversation_id, r.root_created_at, x.first_response_at,
-       CAST(epoch(strptime(x.first_response_at, '%Y-%m-%dT%H:%M:%S.%gZ'))
-          - epoch(strptime(r.root_created_at, '%Y-%m-%dT%H:%M:%S.%gZ')) AS BIGINT) AS response_seconds
+       CAST(floor((epoch_ms(strptime(x.first_response_at, '%Y-%m-%dT%H:%M:%S.%gZ'))
+          - epoch_ms(strptime(r.root_created_at, '%Y-%m-%dT%H:%M:%S.%gZ'))) / 1000.0) AS BIGINT) AS response_seconds
 FROM r LEFT JOIN x USING (conversation_id)
 """
 

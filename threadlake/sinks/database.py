@@ -63,7 +63,7 @@ def append_rows(
     if empty_as_null:
         df = empty_strings_as_null(df)
     rows = _by_name(df, table_columns(spark, url, table, properties))
-    rows.coalesce(1).write.jdbc(url, table, mode="append", properties=properties)
+    rows.repartition(1).write.jdbc(url, table, mode="append", properties=properties)
 
 
 def replace_rows(

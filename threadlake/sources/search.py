@@ -16,8 +16,8 @@ Options:
   ``(status, body)``; the default uses ``urllib``.
 
 Paging stops at the end of the results (no or empty ``next_token``), at the page cap, when
-a token repeats, or when a response is not a success (the error page is returned as a
-row and the slice ends). Each Spark action refetches, so land the pages in Bronze once
+a token repeats. A busy or failing service is asked again, up to ``attempts`` times with waits that double
+from ``retry_seconds``; a request that then still fails, fails the job. Each Spark action refetches, so land the pages in Bronze once
 and read them from there.
 """
 
@@ -27,6 +27,7 @@ import datetime as dt
 import importlib
 import json
 import os
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -112,6 +113,8 @@ class SearchReader(DataSourceReader):
         self.base_url = options.get("base_url", "")
         self.token_env = options.get("token_env", "SEARCH_BEARER_TOKEN")
         self.fetcher = options.get("fetcher")
+        self.attempts = int(options.get("attempts", "5"))
+        self.retry_seconds = float(options.get("retry_seconds", "1"))
 
     def partitions(self) -> list[SliceTask]:
         tasks = []
@@ -133,10 +136,16 @@ class SearchReader(DataSourceReader):
         while True:
             page_no += 1
             url = request_url(self.base_url, q["query"], int(q.get("page_size") or 10), partition.start, partition.end, token)
-            status, body = fetch(url, headers)
-            yield (int(q["query_id"]), partition.start, partition.end, page_no, int(status), body)
+            for attempt in range(self.attempts):
+                if attempt:
+                    time.sleep(self.retry_seconds * 2 ** (attempt - 1))
+                status, body = fetch(url, headers)
+                if status != 429 and status < 500:
+                    break
             if status != 200:
-                return
+                # A gap must not look like a finished fetch.
+                raise RuntimeError(f"search request of query {q['query_id']} failed with status {status}")
+            yield (int(q["query_id"]), partition.start, partition.end, page_no, int(status), body)
             try:
                 next_token = (json.loads(body).get("meta") or {}).get("next_token")
             except (ValueError, AttributeError):
