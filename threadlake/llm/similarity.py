@@ -70,7 +70,7 @@ class Segments:
             while any(self._shortage(count, n, s) > -23 for s, n in needed.items() if n):
                 count += max(1, count // 50)
             content = top / count - neighbours
-            cost = count + neighbours * top + 100 * count * 2.0 ** -max(content, -5)
+            cost = count + neighbours * top + 20 * count * 2.0 ** -max(content, -5)
             best = min(best, (cost, count, neighbours))
         return best[1], best[2]
 
