@@ -66,7 +66,7 @@ class WordEncoder:
             if core.isalpha() and len(self._ends_word):
                 core_of[word] = core.lower() if core.isascii() else core
         # Plain words are encoded many to a text; the last token of each says where it ends.
-        cores = set(core_of.values()) - self._known.keys()
+        cores = set(core_of.values()).difference(self._known)
         plain = [core for core in cores if core.isascii()]
         for tokenizer, group in ((self._plain, plain), (self._tokenizer, list(cores.difference(plain)))):
             texts = [" ".join(group[i : i + 1000]) for i in range(0, len(group), 1000)]
@@ -89,7 +89,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text, as bytes of ``kind``."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split) - self._known.keys()
+        new = set().union(*split).difference(self._known)
         self._learn(new)
         ids = [b"".join(map(self._known.__getitem__, text)) for text in split]
         for word in [w for w in new if len(w) > self._max_word]:
