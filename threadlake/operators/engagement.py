@@ -210,7 +210,6 @@ def _account_measures(
             batch_cols + ["conversation_id"],
             "inner",
             k_rows,
-            salt_by=day_keys + ["conversation_id"],
         )
         .groupBy(*acc_keys)
         .agg(F.sum(F.col("k") * F.col("n_authored")).alias("focal_conversation"))
