@@ -97,14 +97,14 @@ def test_pairs_sum_to_report(spark):
     assert {d: v[2:4] for d, v in report.items()} == flags
 
 
-def test_salted_fallback_gives_same_report(spark, monkeypatch):
+def test_shuffle_joins_give_same_report(spark, monkeypatch):
     import threadlake.operators.joins as joins
 
     posts = _edge_frame(spark)
     broadcast = sorted(map(tuple, eng.daily_engagement(posts, "7").collect()), key=str)
-    monkeypatch.setattr(joins.lookup_join, "__defaults__", ("left", 0, None))
-    monkeypatch.setattr(joins.sized_join, "__defaults__", (0, None))
-    salted_report = eng.daily_engagement(posts, "7")
-    assert "_salt" in salted_report._jdf.queryExecution().executedPlan().toString()
-    salted = sorted(map(tuple, salted_report.collect()), key=str)
+    monkeypatch.setattr(joins.lookup_join, "__defaults__", ("left", 0))
+    monkeypatch.setattr(joins.sized_join, "__defaults__", (0,))
+    shuffled_report = eng.daily_engagement(posts, "7")
+    assert "_salt" in shuffled_report._jdf.queryExecution().executedPlan().toString()
+    salted = sorted(map(tuple, shuffled_report.collect()), key=str)
     assert broadcast == salted

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from threadlake.operators.engagement import daily_engagement
@@ -35,7 +36,7 @@ def test_first_arrivals_survive_restart(spark):
     silver.first_arrivals(silver.silver_stream(spark, src, schema), out, ck).awaitTermination()
     _arrive(spark, src, _rows(2, [("u1", "c1", "p1", None), ("u3", "c2", "p3", None)]))
     silver.first_arrivals(silver.silver_stream(spark, src, schema), out, ck).awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(out).collect()))
+    got = sorted(map(tuple, silver.read_arrivals(spark, out).collect()))
     assert got == [("p1", dt.date(2024, 3, 1)), ("p2", dt.date(2024, 3, 1)), ("p3", dt.date(2024, 3, 2))]
 
 
@@ -62,11 +63,40 @@ def test_thread_alert_fires_once(spark):
     src, alerts, ck = (os.path.join(base, p) for p in ("src", "alerts", "ck"))
     _arrive(spark, src, _rows(1, [("u", "c1", f"r{i}", "x") for i in range(2)]))
     schema = spark.read.parquet(src).schema
-    silver.thread_alerts(silver.silver_stream(spark, src, schema), alerts, ck, threshold=3).awaitTermination()
+    silver.thread_alerts(silver.silver_stream(spark, src, schema), alerts, ck).awaitTermination()
     _arrive(spark, src, _rows(2, [("u", "c1", "r1", "x"), ("u", "c1", "r2", "x")]))
     _arrive(spark, src, _rows(3, [("u", "c1", "r3", "x")]))
-    silver.thread_alerts(silver.silver_stream(spark, src, schema), alerts, ck, threshold=3).awaitTermination()
-    assert [tuple(r) for r in silver.read_alerts(spark, alerts).collect()] == [("c1", dt.date(2024, 3, 2), 3)]
+    silver.thread_alerts(silver.silver_stream(spark, src, schema), alerts, ck).awaitTermination()
+    assert [tuple(r) for r in silver.read_alerts(spark, alerts, threshold=3).collect()] == [("c1", dt.date(2024, 3, 2), 3)]
+
+
+@pytest.mark.parametrize("per_trigger", [1, 2, 60])
+def test_results_do_not_depend_on_trigger_size(spark, per_trigger):
+    base = tempfile.mkdtemp(prefix="triggers-")
+    src = os.path.join(base, "src")
+    replies = [("u", "c1", f"r{i}", "x") for i in range(5)]
+    # The second date arrives in two files; one post comes back on the third.
+    for day, rows in ((1, replies[:2]), (2, replies[1:3]), (2, replies[3:4]), (3, replies[3:5])):
+        _arrive(spark, src, _rows(day, rows))
+    created = ["2024-03-01T10:59:59.999Z", "2024-03-01T11:00:00.000Z", "2024-04-29T00:00:00.000Z", None]
+    last = [("u", "c2", at, f"h{i}", None, 0, 0, 0, 0, "t", dt.date(2024, 4, 30)) for i, at in enumerate(created)]
+    _arrive(spark, src, last)
+    schema = spark.read.parquet(src).schema
+
+    def run(job):
+        out = os.path.join(base, job.__name__)
+        job(silver.silver_stream(spark, src, schema, per_trigger), out, out + "-checkpoint").awaitTermination()
+        return out
+
+    found = {r[0]: r[1].day for r in silver.read_arrivals(spark, run(silver.first_arrivals)).where("id like 'r%'").collect()}
+    assert found == {"r0": 1, "r1": 1, "r2": 2, "r3": 2, "r4": 3}
+    alerts = silver.read_alerts(spark, run(silver.thread_alerts), threshold=3)
+    assert [tuple(r) for r in alerts.collect()] == [("c1", dt.date(2024, 3, 2), 4)]
+    hours = spark.read.parquet(run(silver.hourly_counts))
+    # r0 to r4 were created at 10:00 of the day they carry; r1 and r3 carry two.
+    assert sorted(r[0] for r in hours.select("n_posts").collect()) == [2, 2, 3]
+    late = spark.read.parquet(run(silver.late_posts))
+    assert sorted(r[0] for r in late.select("id").collect()) == ["h0", "h1"]
 
 
 def test_incremental_refresh_handles_late_file(spark):

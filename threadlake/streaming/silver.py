@@ -5,10 +5,14 @@ so that batches are picked up in arrival order. Every job keeps its progress (an
 operator state) in a checkpoint folder: stopping and restarting with the same folder
 resumes without losing or repeating input.
 
-- ``first_arrivals``: each post id once, at its first arrival (``dropDuplicates`` state).
+- ``first_arrivals``: each post id once, at its first arrival.
 - ``maintain_engagement``: the daily engagement report kept current per batch date.
 - ``thread_alerts``: a conversation's batch in which its distinct replies reach a threshold.
 - ``hourly_counts``: posts per creation hour, each hour closed after a lateness allowance.
+- ``late_posts``: the rows that came too late for their hour.
+
+Files arrive in ``process_date`` order. How many of them one trigger takes, and whether a
+batch date comes in one file or several, does not change any result.
 
 The seen-id state of ``first_arrivals`` and ``thread_alerts`` grows with the number of
 distinct posts. On large streams run them with the RocksDB state store
@@ -20,13 +24,15 @@ state on executor disks and in the checkpoint instead of in the JVM heap.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from threadlake.functions.dates import created_timestamp
+from threadlake.functions.dates import created_timestamp, hour_start, utc_date
 from threadlake.operators.engagement import daily_engagement
 from threadlake.sinks.lake import existing_paths, write_partitions
 
@@ -36,29 +42,53 @@ def silver_stream(spark: SparkSession, path: str, schema: StructType, files_per_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
 
-def first_arrivals(stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Emit each non-null post id once, with the batch date it first arrived in.
+def _write_first_seen(
+    stream: DataFrame, keys: list[str], output: str, checkpoint: str, shape: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Write, per trigger, ``shape`` of the keys that no earlier trigger held.
 
-    The seen ids live in the state store of ``dropDuplicates``, spread over tasks by id
-    and kept in the checkpoint across restarts. Batches arrive in ``process_date`` order,
-    one per trigger, so the first arrival carries the smallest batch date.
+    The state holds for each key the times of the first and the latest trigger that had it;
+    they are equal only in the first one. ``first_process_date`` is the smallest in that
+    trigger. A trigger repeated after a failure has the same time and rewrites its own folder.
     """
-    firsts = (
-        stream.where(F.col("id").isNotNull())
-        .select("id", "process_date")
-        .dropDuplicates(["id"])
-        .select("id", F.col("process_date").alias("first_process_date"))
+    seen = (
+        stream.withColumn("_trigger", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(
+            F.min("process_date").alias("first_process_date"),
+            (F.min("_trigger") == F.max("_trigger")).alias("_first"),
+        )
     )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = shape(batch.where("_first").drop("_first"))
+        fresh.write.mode("overwrite").parquet(os.path.join(output, f"trigger={batch_id}"))
+
     return (
-        firsts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
+        seen.writeStream.outputMode("update")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _read_triggers(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    paths = existing_paths(spark, os.path.join(output, "trigger=*"))
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def first_arrivals(stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+    """Emit each non-null post id once, with the batch date it first arrived in."""
+    posts = stream.where(F.col("id").isNotNull()).select("id", "process_date")
+    return _write_first_seen(posts, ["id"], output, checkpoint, lambda fresh: fresh)
+
+
+def read_arrivals(spark: SparkSession, output: str) -> DataFrame:
+    """The posts that ``first_arrivals`` has emitted so far."""
+    return _read_triggers(spark, output, "id string, first_process_date date")
+
+
 def maintain_engagement(
     stream: DataFrame, store: str, gold: str, checkpoint: str, account_id: str
 ) -> StreamingQuery:
@@ -92,85 +122,75 @@ def maintain_engagement(
     )
 
 
-def thread_alerts(
-    stream: DataFrame, alerts: str, checkpoint: str, threshold: int = 100
-) -> StreamingQuery:
-    """Alert once per conversation, in the batch where its distinct replies reach ``threshold``.
+def thread_alerts(stream: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+    """Count the distinct replies of every conversation by the batch date they first arrived in.
 
-    Replies are deduplicated by (conversation, post id) in the state store, then counted
-    per conversation by a streaming aggregation whose running counts also live in the
-    checkpoint. Each trigger's updated counts reaching the threshold become alerts
-    unless the conversation alerted before; alerts are written per trigger id, so a
-    replayed trigger rewrites its own file.
+    Each trigger adds its new replies as one small row per conversation and date;
+    ``read_alerts`` tells from them which conversations reached a threshold, and when.
     """
-    counts = (
-        stream.where(
-            F.col("conversation_id").isNotNull()
-            & F.col("id").isNotNull()
-            & F.col("in_reply_to_user_id").isNotNull()
-        )
-        .select("conversation_id", "id", "process_date")
-        .dropDuplicates(["conversation_id", "id"])
-        .groupBy("conversation_id")
-        .agg(F.count(F.lit(1)).alias("n_replies"), F.max("process_date").alias("alert_date"))
+    replies = stream.where(
+        F.col("conversation_id").isNotNull() & F.col("id").isNotNull() & F.col("in_reply_to_user_id").isNotNull()
+    ).select("conversation_id", "id", "process_date")
+    return _write_first_seen(
+        replies,
+        ["conversation_id", "id"],
+        output,
+        checkpoint,
+        lambda fresh: fresh.groupBy("conversation_id", "first_process_date").agg(F.count(F.lit(1)).alias("n_replies")),
     )
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        reached = batch.where(F.col("n_replies") >= threshold).select("conversation_id", "alert_date", "n_replies")
-        if reached.isEmpty():
-            return
-        earlier = [p for p in existing_paths(spark, os.path.join(alerts, "trigger=*")) if _trigger(p) < batch_id]
-        if earlier:
-            seen = spark.read.schema(reached.schema).parquet(*earlier).select("conversation_id")
-            reached = reached.join(seen, "conversation_id", "left_anti")
-        reached.write.mode("overwrite").parquet(os.path.join(alerts, f"trigger={batch_id}"))
 
+def read_alerts(spark: SparkSession, output: str, threshold: int = 100) -> DataFrame:
+    """One alert per conversation: the first batch date with ``threshold`` replies, and their number then.
+
+    While files of that date still arrive, the number grows with them.
+    """
+    counts = _read_triggers(spark, output, "conversation_id string, first_process_date date, n_replies long")
+    so_far = W.partitionBy("conversation_id").orderBy("first_process_date")
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(emit)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+        counts.groupBy("conversation_id", "first_process_date")
+        .agg(F.sum("n_replies").alias("n"))
+        .withColumn("n_replies", F.sum("n").over(so_far))
+        .where(F.col("n_replies") >= threshold)
+        .groupBy("conversation_id")
+        .agg(F.min(F.struct(F.col("first_process_date").alias("alert_date"), "n_replies")).alias("alert"))
+        .select("conversation_id", "alert.alert_date", "alert.n_replies")
     )
 
 
-def _trigger(path: str) -> int:
-    return int(path.rstrip("/").rsplit("trigger=", 1)[1])
-
+def _on_time(allowance_days: int) -> Column:
+    """True for rows fetched at most ``allowance_days`` after their creation, and not before the day of it."""
+    days = F.date_diff("process_date", utc_date(created_timestamp("created_at")))
+    return days.between(-1, allowance_days)
 
-def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    """All alerts written so far (none before the first conversation reaches the threshold)."""
-    schema = "conversation_id string, alert_date date, n_replies long"
-    paths = existing_paths(spark, os.path.join(alerts, "trigger=*"))
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
 
-
-def hourly_counts(
-    stream: DataFrame, output: str, checkpoint: str, allowance: str = "48 hours"
-) -> StreamingQuery:
+def hourly_counts(stream: DataFrame, output: str, checkpoint: str, allowance_days: int = 40) -> StreamingQuery:
     """Distinct posts per UTC creation hour, emitted once the hour is closed.
 
-    The watermark trails the latest creation time seen by ``allowance``; rows arriving
-    for an hour already closed are dropped, and a repeat of a post within the allowance
-    is counted once.
+    Whether a row is on time depends on its own dates alone. The watermark trails the
+    latest creation time by two days more than the allowance, so no row that is on time
+    finds its hour closed. ``late_posts`` keeps the others.
     """
-    events = stream.where(created_timestamp("created_at").isNotNull()).withColumn(
-        "event_time", created_timestamp("created_at")
-    )
     hourly = (
-        events.withWatermark("event_time", allowance)
-        .dropDuplicatesWithinWatermark(["id"])
-        .groupBy(F.window("event_time", "1 hour"))
+        stream.where(_on_time(allowance_days))
+        .select("id", hour_start(created_timestamp("created_at")).alias("hour_start"))
+        .withWatermark("hour_start", f"{allowance_days + 2} days")
+        .dropDuplicates(["hour_start", "id"])
+        .groupBy("hour_start")
         .agg(F.count(F.lit(1)).alias("n_posts"))
-        .select(
-            F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"), "n_posts"
-        )
+        .select("hour_start", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"), "n_posts")
     )
+    return _append(hourly, output, checkpoint)
+
+
+def late_posts(stream: DataFrame, output: str, checkpoint: str, allowance_days: int = 40) -> StreamingQuery:
+    """The rows with a valid creation time that ``hourly_counts`` leaves out as not on time."""
+    return _append(stream.where(~_on_time(allowance_days)), output, checkpoint)
+
+
+def _append(rows: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
     return (
-        hourly.writeStream.outputMode("append")
+        rows.writeStream.outputMode("append")
         .format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
