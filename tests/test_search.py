@@ -73,3 +73,18 @@ def test_walk_stops(spark):
     assert _walk(spark, retry, 5) == [(1, None, None), (2, "t1", "end")]
     lost = [(None, 200, "t1"), ("t1", 429, None)]
     assert _walk(spark, lost, 5) == [(1, None, "unanswered")]
+
+
+def test_long_walk_takes_few_rounds(spark, monkeypatch):
+    n = 1000
+    tokens = [None, *(f"t{i}" for i in range(1, n))]
+    chain = [(token, 200, after) for token, after in zip(tokens, [*tokens[1:], "t400"], strict=True)]
+    rounds = []
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: rounds.append(1) or checkpoint(df))
+    walk = _walk(spark, chain, None)
+    assert [page for page, _, _ in walk] == list(range(1, n + 1))
+    assert [token for _, token, _ in walk] == tokens
+    assert [reason for _, _, reason in walk] == [None] * (n - 1) + ["repeat"]
+    assert len(rounds) <= 2 * 11 + 1

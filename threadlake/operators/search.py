@@ -129,87 +129,58 @@ def answers(responses: DataFrame) -> DataFrame:
     return best.select("run_id", "request_token", "_a.response_id", "_a.result_count", "_a.next_token")
 
 
-def cursor_walk(responses: DataFrame, queries: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def cursor_walk(responses: DataFrame, queries: DataFrame) -> DataFrame:
     """The pages each paging run's capped cursor walk fetches, and why it stopped.
 
-    The walk is followed for all runs at once, one page per round: each round joins the
-    runs still walking to the answers of their next token. The rounds needed equal the
-    longest walk; the frontier is checkpointed every round, so lineage stays short and a
-    lost executor costs at most one round.
+    All runs are followed at once by pointer doubling: each round knows the first pages of
+    every walk, and a jump from any page as far ahead as pages are known, so a round doubles
+    them. A walk of n pages takes about log2(n) rounds.
     """
-    spark = responses.sparkSession
-    ensure_checkpoint_dir(spark)
-    # Every round looks up answers: compute them once.
-    answered = answers(responses).checkpoint()
-    caps = responses.select("run_id", "query_id").distinct().join(
-        queries.select("query_id", "max_pages"), "query_id", "left"
-    ).drop("query_id")
-    first = lookup_join(
-        answered.where(F.col("request_token").isNull()), caps, ["run_id"], "left"
-    ).withColumn("page_no", F.lit(1))
-    cols = ["run_id", "page_no", "request_token", "response_id", "result_count", "next_token", "max_pages"]
-    frontier = first.select(*cols).checkpoint()
-    pages = [frontier]
-    visited = frontier.where(F.col("request_token").isNotNull()).select(
-        "run_id", F.col("request_token").alias("token")
+    ensure_checkpoint_dir(responses.sparkSession)
+    answered = answers(responses)
+    follow = answered.where(F.col("request_token") != "").select(
+        "run_id", F.col("request_token").alias("next_token"), F.col("response_id").alias("next_id")
     )
-    stops = []
-    follow = answered.where(F.col("request_token").isNotNull()).select(
-        "run_id",
-        F.col("request_token").alias("next_token"),
-        F.col("response_id").alias("_rid"),
-        F.col("result_count").alias("_rc"),
-        F.col("next_token").alias("_nt"),
-    )
-    for _ in range(max_rounds):
-        reason = (
-            F.when(F.col("next_token").isNull() | (F.col("next_token") == ""), F.lit(END))
-            .when(F.col("max_pages").isNotNull() & (F.col("page_no") >= F.col("max_pages")), F.lit(CAP))
-        )
-        marked = frontier.withColumn("stop_reason", reason)
-        stops.append(marked.where(F.col("stop_reason").isNotNull()).select("run_id", "page_no", "stop_reason"))
-        going = marked.where(F.col("stop_reason").isNull()).drop("stop_reason")
-        seen = visited.withColumnRenamed("token", "next_token")
-        repeats = going.join(seen, ["run_id", "next_token"], "left_semi")
-        stops.append(repeats.select("run_id", "page_no", F.lit(REPEAT).alias("stop_reason")))
-        fresh = going.join(seen, ["run_id", "next_token"], "left_anti")
-        stepped = fresh.join(follow, ["run_id", "next_token"], "left")
-        stops.append(
-            stepped.where(F.col("_rid").isNull()).select("run_id", "page_no", F.lit(UNANSWERED).alias("stop_reason"))
-        )
-        frontier = (
-            stepped.where(F.col("_rid").isNotNull())
-            .select(
-                "run_id",
-                (F.col("page_no") + 1).alias("page_no"),
-                F.col("next_token").alias("request_token"),
-                F.col("_rid").alias("response_id"),
-                F.col("_rc").alias("result_count"),
-                F.col("_nt").alias("next_token"),
-                "max_pages",
-            )
-            .checkpoint()
+    pages = answered.join(follow, ["run_id", "next_token"], "left").checkpoint()
+
+    jumps = pages.where(F.col("next_id").isNotNull()).select("response_id", "next_id")
+    placed = pages.where(F.col("request_token").isNull()).select("response_id", F.lit(1).cast("long").alias("page_no"))
+    reach = 1
+    while True:
+        # A page that a walk comes back to keeps its first number.
+        ahead = placed.join(jumps, "response_id").groupBy(F.col("next_id").alias("response_id")).agg(
+            (F.min("page_no") + reach).alias("page_no")
         )
-        if frontier.isEmpty():
+        fresh = ahead.join(placed, "response_id", "left_anti").checkpoint()
+        if fresh.isEmpty():
             break
-        pages.append(frontier)
-        # Each part of the union comes from a checkpointed frontier, so lineage stays short.
-        visited = visited.unionByName(frontier.select("run_id", F.col("request_token").alias("token")))
-    else:
-        raise RuntimeError(f"cursor walks did not end within {max_rounds} rounds")
-    walked = pages[0]
-    for more in pages[1:]:
-        walked = walked.unionByName(more)
-    stopped = stops[0]
-    for more in stops[1:]:
-        stopped = stopped.unionByName(more)
-    return walked.join(stopped, ["run_id", "page_no"], "left").select(
+        placed = placed.unionByName(fresh)
+        further = jumps.select(F.col("response_id").alias("next_id"), F.col("next_id").alias("far_id"))
+        jumps = jumps.join(further, "next_id").select("response_id", F.col("far_id").alias("next_id")).checkpoint()
+        reach *= 2
+
+    caps = (
+        responses.select("run_id", "query_id")
+        .distinct()
+        .join(queries.select("query_id", "max_pages"), "query_id", "left")
+        .drop("query_id")
+    )
+    following = placed.select(F.col("response_id").alias("next_id"), F.col("page_no").alias("next_no"))
+    walked = lookup_join(pages.join(placed, "response_id").join(following, "next_id", "left"), caps, ["run_id"], "left")
+    reason = (
+        F.when(F.col("next_token").isNull() | (F.col("next_token") == ""), END)
+        .when(F.col("page_no") >= F.col("max_pages"), CAP)
+        .when(F.col("next_no") <= F.col("page_no"), REPEAT)
+        .when(F.col("next_id").isNull(), UNANSWERED)
+    )
+    within_cap = F.col("max_pages").isNull() | (F.col("page_no") <= F.greatest("max_pages", F.lit(1)))
+    return walked.where(within_cap).select(
         "run_id",
         F.col("page_no").cast("int").alias("page_no"),
         "request_token",
         "response_id",
         F.col("result_count").cast("int").alias("result_count"),
-        "stop_reason",
+        reason.alias("stop_reason"),
     )
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlake.operators import activity, approx, profiles, quality
+from threadlake.plans.current import merge_batch
 from threadlake.queries.common import ACCOUNT_ID, CREATED_DATE_SQL, VALID_CREATED_AT_SQL
-from threadlake.sources.tables import POST_USERS, POSTS, SEARCH_QUERIES, read_table
+from threadlake.sources.tables import POST_USERS, POSTS, SEARCH_QUERIES, read_table, scratch_dir
 
 
 def _posts(spark: SparkSession, root: str) -> DataFrame:
@@ -116,8 +117,8 @@ def post_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def posts_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current-posts table: the latest version of every post."""
-    return quality.posts_current(_posts(spark, root))
+    """Current-posts table: the latest version of every post, merged into a stored table."""
+    return merge_batch(_posts(spark, root), scratch_dir(spark, "current-posts"))
 
 
 def orphan_authors(spark: SparkSession, root: str) -> DataFrame:
