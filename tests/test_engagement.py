@@ -100,11 +100,13 @@ def test_pairs_sum_to_report(spark):
 def test_shuffle_joins_give_same_report(spark, monkeypatch):
     import threadlake.operators.joins as joins
 
+    def hints(report):
+        return report._jdf.queryExecution().analyzed().toString().count("strategy=broadcast")
+
     posts = _edge_frame(spark)
-    broadcast = sorted(map(tuple, eng.daily_engagement(posts, "7").collect()), key=str)
+    broadcast = eng.daily_engagement(posts, "7")
     monkeypatch.setattr(joins.lookup_join, "__defaults__", ("left", 0))
     monkeypatch.setattr(joins.sized_join, "__defaults__", (0,))
-    shuffled_report = eng.daily_engagement(posts, "7")
-    assert "_salt" in shuffled_report._jdf.queryExecution().executedPlan().toString()
-    salted = sorted(map(tuple, shuffled_report.collect()), key=str)
-    assert broadcast == salted
+    shuffled = eng.daily_engagement(posts, "7")
+    assert hints(shuffled) == hints(broadcast) - 2
+    assert sorted(map(tuple, shuffled.collect()), key=str) == sorted(map(tuple, broadcast.collect()), key=str)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlake.operators.joins import lookup_join
+from threadlake.sources.tables import ensure_checkpoint_dir
 
 REPORT_COLUMNS = (
     "label",
@@ -48,8 +49,11 @@ def merged(table: DataFrame, rows: DataFrame) -> DataFrame:
     """The table after replacing every earlier load of the (label, batch) pairs in ``rows``.
 
     Existing rows with a null batch date never match and stay. The keys of the fresh
-    rows are a report-sized table, broadcast after a size check.
+    rows are a report-sized table, broadcast after a size check. The rows themselves are
+    computed once, for their keys and for the result.
     """
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint()
     keys = rows.select("label", "process_date").where(F.col("process_date").isNotNull()).distinct()
     kept = lookup_join(table.select(*REPORT_COLUMNS), keys, ["label", "process_date"], "left_anti")
     return kept.unionByName(rows.select(*REPORT_COLUMNS))
@@ -104,8 +108,11 @@ def reconcile(gold: DataFrame, table: DataFrame, label: str) -> DataFrame:
     Only batches present in ``gold`` are compared. Per (process_date, created_date):
     ``status`` is ``match`` when every measure agrees, ``differs`` when some does not,
     ``not_loaded`` when the table lacks the row and ``not_in_lake`` when only the table has
-    it; both sides' measures are returned.
+    it; both sides' measures are returned. Gold is computed once, for its batches and for
+    the comparison.
     """
+    ensure_checkpoint_dir(gold.sparkSession)
+    gold = gold.checkpoint()
     batches = gold.select("process_date").distinct()
     loaded = lookup_join(
         latest_loads(table).where((F.col("label") == F.lit(label)) & F.col("process_date").isNotNull()),
