@@ -72,5 +72,14 @@ def test_matches_brute_force(spark, odd_docs, tmp_path, odd_root):
         assert {k: (got[k], v) for k, v in want.items() if got[k] != v} == {}
 
 
+def test_repeated_rows_count_once(spark, tmp_path):
+    docs = shared_passages()
+    rows = spark.createDataFrame(list(docs.items()) * 2 + [(102, docs[102])], "doc_id long, text string")
+    rows.repartition(4).write.parquet(os.path.join(tmp_path, "documents.parquet"))
+    got = sorted(map(tuple, queries.document_passages(spark, str(tmp_path)).collect()))
+    want = brute_force(docs)
+    assert got == sorted((k, *want[k]) for k in [*docs, *docs, 102])
+
+
 def test_empty_table(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0

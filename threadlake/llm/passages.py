@@ -96,7 +96,7 @@ def repeated_passages(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
     A byte of the UTF-8 text is removed when some string of ``size`` bytes covers it that
     also starts earlier: in a document with a smaller doc_id, or further up in the same one.
     ``removed`` lists the maximal runs of removed bytes as (start, end), ends excluded. Null texts are empty. Rows without a
-    doc_id are left out; doc_id must not repeat with different texts.
+    doc_id are left out; rows that repeat a doc_id count once, and must have the same text.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("text").cast("string").alias("text"))
     key = docs.schema["doc_id"]
@@ -112,12 +112,15 @@ def repeated_passages(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
     anchor_schema = T.StructType([key, *long("anchor", "context", "start", "length")])
     by_age = W.partitionBy("anchor").orderBy("context", "doc_id", "start")
     anchor = W.partitionBy("anchor")
+    # Whether the row before has the same values; with all three equal, it is the same place of a repeated row.
+    as_before = lambda name: F.coalesce(F.lag(name).over(by_age) == F.col(name), F.lit(False))
     met = stored(
         docs.mapInArrow(find, anchor_schema)
-        .withColumn("repeat", F.coalesce(F.lag("context").over(by_age) == F.col("context"), F.lit(False)))
+        .withColumn("repeat", as_before("context"))
+        .withColumn("again", F.col("repeat") & as_before("doc_id") & as_before("start"))
         .withColumn("mixed", F.min("context").over(anchor) != F.max("context").over(anchor))
-        .where("repeat or mixed")
-        .drop("context", "mixed"),
+        .where("(repeat or mixed) and not again")
+        .drop("context", "mixed", "again"),
         "anchors",
     )
     whole = met.where("repeat").select("doc_id", "start", (F.col("start") + F.col("length")).alias("end"))
@@ -145,6 +148,9 @@ def repeated_passages(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
             ids = table["doc_id"].combine_chunks()
             rank = np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)[1]
             starts = table["start"].to_numpy()
+            # Repeated rows bring the same places again.
+            once = np.unique(np.stack([rank, starts]), axis=1, return_index=True)[1]
+            table, ids, rank, starts = table.take(pa.array(once)), ids.take(pa.array(once)), rank[once], starts[once]
             found = np.array(list(_repeats(table["bytes"].to_pylist(), rank, starts, size)), np.int64).reshape(-1, 3)
             begin = starts[found[:, 0]]
             return pa.RecordBatch.from_arrays(
