@@ -8,7 +8,8 @@ resumes without losing or repeating input.
 - ``first_arrivals``: each post id once, at its first arrival.
 - ``maintain_engagement``: the daily engagement report kept current per batch date.
 - ``thread_alerts``: a conversation's batch in which its distinct replies reach a threshold.
-- ``hourly_counts``: posts per creation hour, each hour closed after a lateness allowance.
+- ``hourly_counts``: posts per creation hour, each hour closed after a lateness allowance;
+  ``read_hours`` adds the hours that are still open.
 - ``late_posts``: the rows that came too late for their hour.
 
 Files arrive in ``process_date`` order. How many of them one trigger takes, and whether a
@@ -164,12 +165,17 @@ def _on_time(allowance_days: int) -> Column:
     return days.between(-1, allowance_days)
 
 
+def _hour_end() -> Column:
+    return (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_end")
+
+
 def hourly_counts(stream: DataFrame, output: str, checkpoint: str, allowance_days: int = 40) -> StreamingQuery:
     """Distinct posts per UTC creation hour, emitted once the hour is closed.
 
     Whether a row is on time depends on its own dates alone. The watermark trails the
     latest creation time by two days more than the allowance, so no row that is on time
-    finds its hour closed. ``late_posts`` keeps the others.
+    finds its hour closed. ``late_posts`` keeps the others, and ``read_hours`` also tells
+    the counts so far of hours that are still open.
     """
     hourly = (
         stream.where(_on_time(allowance_days))
@@ -178,11 +184,25 @@ def hourly_counts(stream: DataFrame, output: str, checkpoint: str, allowance_day
         .dropDuplicates(["hour_start", "id"])
         .groupBy("hour_start")
         .agg(F.count(F.lit(1)).alias("n_posts"))
-        .select("hour_start", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"), "n_posts")
+        .select("hour_start", _hour_end(), "n_posts")
     )
     return _append(hourly, output, checkpoint)
 
 
+def read_hours(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
+    """(hour_start, hour_end, n_posts, is_open) for every hour that ``hourly_counts`` has seen posts of.
+
+    Counts of open hours may still grow; they come from the state in the checkpoint. Read
+    while no trigger runs, as an hour moves from the state to the output when it closes.
+    """
+    closed = spark.read.schema("hour_start timestamp, hour_end timestamp, n_posts long").parquet(output)
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    counting = operators.where(F.col("operatorName") == "stateStoreSave").first()["operatorId"]
+    state = spark.read.format("statestore").option("operatorId", counting).load(checkpoint)
+    so_far = state.select("key.hour_start", F.col("value.count").alias("n_posts")).select("hour_start", _hour_end(), "n_posts")
+    return closed.withColumn("is_open", F.lit(False)).union(so_far.withColumn("is_open", F.lit(True)))
+
+
 def late_posts(stream: DataFrame, output: str, checkpoint: str, allowance_days: int = 40) -> StreamingQuery:
     """The rows with a valid creation time that ``hourly_counts`` leaves out as not on time."""
     return _append(stream.where(~_on_time(allowance_days)), output, checkpoint)
