@@ -29,6 +29,12 @@ LAYOUTS = [
     ("", ""),
     ("<nav><a href=x>Only</a> <a href=y>menus</a></nav>", ""),
     ("<p", ""),
+    # A page that leaves out </head>.
+    (
+        f"<!doctype html><html><head><meta charset=utf-8><title>Site</title><style>p {{}}</style><body><nav><a href=/>Home</a></nav>"
+        f"<article><h1>A title</h1><p>{SENTENCE}</article>",
+        f"A title\n\n{SENTENCE.strip()}",
+    ),
 ]
 
 
@@ -57,6 +63,13 @@ def test_other_layouts(spark, pages):
         assert got == {i: text for i, (_, text) in enumerate(LAYOUTS)}
 
 
+@pytest.mark.parametrize("body", ["<body>One<p>Two", "<p>One<p>Two", "<b>One</b> two", "One<br>two", "<hr>One"])
+def test_body_ends_head(body):
+    head = "<html><head><title>Site</title>\n<link href=x><script>let a</script>\n"
+    texts = [[t for t in PageTree(head + end + body).text if t] for end in ("", "</head>")]
+    assert texts[0] == texts[1] != []
+
+
 def test_marginals_match_enumeration():
     model = ContentModel({("plain:True", "False"): 3, ("plain:True", "True"): 9, ("text:False", "True"): 5, ("size:long", "True"): 2})
     tree = PageTree("<div class=ad>Buy<p>this thing.</div><article><p>A text.</p>Tail</article>")

@@ -21,6 +21,8 @@ TRAINING_PAGES = 2_000
 
 # Elements whose text is never shown as part of a page's body.
 HIDDEN = frozenset("head script style noscript template svg math iframe object select textarea button title".split())
+# Elements that may stand in a head; any other one begins the body, as does text.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike "
@@ -88,7 +90,13 @@ class PageTree(HTMLParser):
         self._hidden -= sum(tag in HIDDEN for tag, _ in self._open[position:])
         del self._open[position:]
 
+    def _end_head(self) -> None:
+        if self._open[-1][0] == "head":
+            self._close_to(len(self._open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD:
+            self._end_head()
         if tag in INLINE:
             self._in_link += tag == "a"
             if tag == "br":
@@ -125,6 +133,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self._hidden:
             self._run.append(data)
             if self._in_link:
