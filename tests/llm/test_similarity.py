@@ -58,6 +58,20 @@ def test_matches_brute_force(spark, odd_docs, small_root):
             assert got == brute_force(docs, n_words, percent)
 
 
+def test_repeated_rows_lose_no_links(spark):
+    """Two near copies and, with a smaller doc_id, a text that is close to both but similar to neither."""
+    rng = random.Random(1)
+    words = lambda n: ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(n)]
+    docs = {}
+    for size, apart in ((9, 1), (13, 1), (18, 2), (27, 3), (36, 4)):
+        for _ in range(200):
+            base = words(size)
+            for text in (base[: -apart - 1] + words(apart + 1), base, base[:-apart] + words(apart)):
+                docs[len(docs)] = " ".join(text)
+    table = spark.createDataFrame(list(docs.items()) * 2, "doc_id long, text string")
+    assert {r[0]: (r[1], r[2]) for r in similar_groups(table, 1, 0.8).collect()} == brute_force(docs, 1, 80)
+
+
 def test_given_documents(spark, odd_root):
     docs = spark.read.parquet(os.path.join(odd_root, "documents.parquet"))
     got = {r[0]: (r[1], r[2]) for r in similar_groups(docs).collect()}

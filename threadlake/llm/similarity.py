@@ -281,9 +281,12 @@ def similar_groups(docs: DataFrame, n_words: int = SHINGLE_WORDS, similarity: fl
 
     # Then members that are still in different groups, one bucket for each set of members.
     labelled = buckets.join(sized(grouped), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    # Members are told by the sum of their hashes, in two halves that cannot overflow.
+    member = F.xxhash64("doc_id")
+    who = F.struct(F.sum(F.shiftright(member, 32)), F.sum(member.bitwiseAND(F.lit(0xFFFFFFFF))))
     mixed = (
         labelled.groupBy("entry")
-        .agg(F.min("group").alias("g1"), F.max("group").alias("g2"), F.max("n").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
+        .agg(F.min("group").alias("g1"), F.max("group").alias("g2"), F.max("n").alias("n"), who.alias("who"))
         .where("g1 < g2 and n > 2")
         .groupBy("who", "n")
         .agg(F.min("entry").alias("entry"))
