@@ -69,10 +69,10 @@ def text_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, np.
         first = last
 
 
-def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(offsets: np.ndarray, data: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """(hash of each word, number of words before each text and in all).
 
-    Words stand between ASCII white space; A-Z count as lower case.
+    Words stand between ASCII white space; A-Z count as lower case unless ``fold_case`` is off.
     """
     inside = np.ones(len(data) + 2, bool)
     inside[1:-1] = _SPACE[data]
@@ -81,7 +81,7 @@ def word_hashes(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.n
     word = ~inside[1:-1]
     starts = np.flatnonzero(word & (inside[:-2] | cut[:-1]))
     ends = np.flatnonzero(word & (inside[2:] | cut[1:])) + 1
-    hashes = span_hashes(prefix_hashes(_LOWER[data]), starts, ends)
+    hashes = span_hashes(prefix_hashes(_LOWER[data] if fold_case else data), starts, ends)
     return hashes, np.searchsorted(starts, offsets)
 
 

@@ -10,13 +10,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlake.llm import content, copies, decontamination, language, lines, packing, passages, personal, similarity, urls
+from threadlake.llm import alignment, content, copies, decontamination, language, lines, packing, passages, personal, quality, similarity, urls
 from threadlake.llm.storage import sized, stored, text_or_empty
 from threadlake.sources.tables import read_table
 
 DOCUMENTS = "documents"
 PAGES = "pages"
 BENCHMARK = "benchmark"
+LABELS = "labels"
 
 # Site rules of the URL report; the longest that fits a URL decides.
 SITE_RULES = (
@@ -136,3 +137,19 @@ def page_content(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, PAGES)
     text = content.extract_content(pages, content.train_content_model(pages))
     return text.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its word, symbol and repetition counts and whether rules and classifier keep it."""
+    docs = read_table(spark, root, DOCUMENTS)
+    return quality.judge_quality(docs, quality.train_quality(docs, read_table(spark, root, LABELS)))
+
+
+def document_tokenizer_alignment(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document with how a byte-level and a SentencePiece tokenizer agree on it.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; it defaults to TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    paths = [os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.align_tokenizers(read_table(spark, root, DOCUMENTS), *paths)
