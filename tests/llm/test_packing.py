@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
+from zlib import crc32
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from threadlake.llm.packing import pack_documents
+from tests.llm.conftest import texts_by_id
+from threadlake.llm.packing import WordEncoder, pack_documents
+from threadlake.llm.queries import packed_documents
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +45,28 @@ def test_round_trip(spark, odd_docs, vocabulary):
         assert sum(parts.values()) <= 2048
 
 
+def test_words_of_all_letters(vocabulary):
+    """Every letter inside, before and behind a word, many words at a time and in random order."""
+    rng = random.Random(5)
+    letters = [chr(c) for c in range(0x11000) if chr(c).isalpha() and not 0xAC00 <= c < 0xD7A4 and not 0x3400 <= c < 0x9FFF]
+    words = [word for c in letters for word in (f"a{c}b", f"{c}.", f"x{c}", c.upper())]
+    rng.shuffle(words)
+    texts = [" ".join(words[i : i + 40]) for i in range(0, len(words), 40)]
+    encoder, tokenizer = WordEncoder(vocabulary), Tokenizer.from_file(vocabulary)
+    for i in range(0, len(texts), 100):
+        for text, ids in zip(texts[i : i + 100], encoder.encode(texts[i : i + 100]), strict=True):
+            assert np.frombuffer(ids, encoder.kind).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_digests_of_packed_documents(spark, small_root, vocabulary):
+    tokenizer = Tokenizer.from_file(vocabulary)
+    texts = texts_by_id(spark.read.parquet(os.path.join(small_root, "documents.parquet")))
+    for piece in packed_documents(spark, small_root, vocabulary).collect():
+        ids = tokenizer.encode(texts[piece["doc_id"]] or "", add_special_tokens=False).ids + [1]
+        part = np.array(ids[piece["start"] : piece["start"] + piece["length"]], "<u4")
+        assert piece["ids_crc32"] == crc32(part.tobytes()) and piece["doc_tokens"] == len(ids)
+
+
 def test_every_window_keeps_the_shares(spark, vocabulary):
     rows = [(i, "word " * (50 + i % 300), "big" if i % 4 else "small") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)

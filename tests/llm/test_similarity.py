@@ -11,6 +11,7 @@ import numpy as np
 
 from tests.llm.conftest import texts_by_id
 from tests.llm.reference import LOWER, SPACE
+from threadlake.llm import similarity
 from threadlake.llm.similarity import Segments, similar_groups
 
 
@@ -80,12 +81,12 @@ def test_given_documents(spark, odd_root):
 
 def test_similar_sets_share_an_entry():
     rng = np.random.default_rng(3)
-    for similarity in (0.8, 0.85):
-        segments = Segments(similarity)
+    for least in (0.8, 0.85):
+        segments = Segments(least)
         for size in (2, 5, 8, 13, 18, 40, 99, 300, 2000):
             for _ in range(40):
                 a = np.unique(rng.integers(0, 2**63, size, np.uint64))
-                apart = int((1 - similarity) / (1 + similarity) * 2 * size)
+                apart = int((1 - least) / (1 + least) * 2 * size)
                 b = np.unique(np.concatenate([a[apart // 2 :], rng.integers(0, 2**63, apart // 2, np.uint64)]))
                 entries = [set(np.concatenate(segments.index(x, 0)[0]).tolist()) for x in (a, b)]
                 assert entries[0] & entries[1]
@@ -93,3 +94,17 @@ def test_similar_sets_share_an_entry():
 
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_form_letters_that_do_not_link(spark, monkeypatch):
+    """One letter with two other words in each copy: no two copies are similar enough, and none costs a row."""
+    rng = random.Random(7)
+    letter = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(86)]
+    docs = {i: " ".join([*letter[:30], f"name{i}", *letter[31:60], f"town{i}", *letter[61:]]) for i in range(600)}
+    emitted = []
+    links = similarity._bucket_links
+    monkeypatch.setattr(similarity, "_BLOCK", 250)
+    monkeypatch.setattr(similarity, "_bucket_links", lambda *a: emitted.append(links(*a)) or emitted[-1])
+    table = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    assert {r[0]: (r[1], r[2]) for r in similar_groups(table).collect()} == brute_force(docs, 5, 80)
+    assert emitted[0].count() == 0

@@ -14,6 +14,7 @@ import os
 from collections.abc import Iterator, Mapping
 from functools import cache
 from itertools import islice
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -63,21 +64,22 @@ class WordEncoder:
         core_of = {}
         for word in words:
             core = word[:-1] if word[-1:] in (".", ",") else word
-            if core.isalpha() and len(self._ends_word):
+            # Some letters become a letter and a mark, which goes with the full stop behind it.
+            plain = core if core.isascii() else normalize("NFC", core).lower()
+            if core.isalpha() and plain.isalpha() and len(self._ends_word):
                 core_of[word] = core.lower() if core.isascii() else core
-        # Plain words are encoded many to a text; the last token of each says where it ends.
         cores = set(core_of.values()).difference(self._known)
+        # Plain words are encoded many to a text; the last token of each says where it ends.
         plain = [core for core in cores if core.isascii()]
-        for tokenizer, group in ((self._plain, plain), (self._tokenizer, list(cores.difference(plain)))):
-            texts = [" ".join(group[i : i + 1000]) for i in range(0, len(group), 1000)]
-            for i, found in enumerate(tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                ids = np.array(found.ids, self.kind)
-                ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize
-                data = ids.tobytes()
-                starts = [0, *ends.tolist()]
-                words_here = group[i * 1000 : i * 1000 + 1000]
-                self._known.update(zip(words_here, map(data.__getitem__, map(slice, starts, starts[1:])), strict=False))
-        others = [w for w in words if w not in core_of]
+        texts = [" ".join(plain[i : i + 1000]) for i in range(0, len(plain), 1000)]
+        for i, found in enumerate(self._plain.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, self.kind)
+            ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize
+            data = ids.tobytes()
+            starts = [0, *ends.tolist()]
+            self._known.update(zip(plain[i * 1000 : i * 1000 + 1000], map(data.__getitem__, map(slice, starts, starts[1:])), strict=True))
+        # Normalising can split other words, so each is a text of its own.
+        others = [w for w in words if w not in core_of] + list(cores.difference(plain))
         for word, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self._known[word] = np.array(found.ids, self.kind).tobytes()
         for word, core in core_of.items():

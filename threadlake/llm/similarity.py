@@ -3,8 +3,9 @@
 The universe of shingles is cut into segments, so many for each band of set sizes that two
 similar sets must agree in at least one segment, or differ there by one shingle only.
 Every document is indexed by the content of its segments and, where that is cheaper, by their
-one-deletion neighbourhoods. Documents that meet in the index are compared, first by
-parity sketches that never rule out a similar pair, then exactly.
+one-deletion neighbourhoods. Documents that meet in the index are compared: first each with one
+of those it meets, by parity sketches that never rule out a similar pair and then exactly, and then all that are
+still in different groups, where only links that join two groups leave the task.
 """
 
 from __future__ import annotations
@@ -32,9 +33,10 @@ _BAND = 1.4
 
 # Members of a bucket compared by one task; larger buckets are cut into blocks of this size.
 _BLOCK = 4096
+_BLOCK_SHINGLES = 1_000_000
 
-# Bits of the sketches that compare the members of a bucket.
-_SKETCH_BITS = 512
+# Sets that one numpy step compares with another set.
+_ROWS_AT_ONCE = 1024
 
 
 class Segments:
@@ -208,36 +210,63 @@ def _links(pairs: DataFrame, docs: DataFrame, n_words: int, similarity: float) -
     )
 
 
-def _bucket_pairs(buckets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of bucket members from different groups that may be similar.
+def _with_shingles(docs: DataFrame, n_words: int) -> DataFrame:
+    """(doc_id, shingles): the shingle set of every row as bytes."""
 
-    ``buckets`` has entry, low, high (the two blocks compared), block, doc_id, group, size and sketch. Members are compared
-    inside the task; only pairs that pass leave it.
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(1), n_words)], pa.large_binary()).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["doc_id", "shingles"])
+
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("shingles", T.BinaryType())])
+    return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(read, schema)
+
+
+def _shared_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of bits per set, one bit for each shingle that two or more of the sets have."""
+    of = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.cumsum(count > 1) - 1
+    shared = count[place] > 1
+    bits = np.zeros((len(sets), -(-max(int((count > 1).sum()), 1) // 64)), np.uint64)
+    at = number[place[shared]].astype(np.uint64)
+    np.bitwise_or.at(bits, (of[shared], (at >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (at & np.uint64(63)))
+    return bits
+
+
+def _bucket_links(buckets: DataFrame, similarity: float) -> DataFrame:
+    """Links that join the groups which meet in a bucket: as few as join them all, not all pairs.
+
+    ``buckets`` has entry, low, high (the two blocks compared), block, doc_id, group and shingles. The whole sets are compared
+    inside the task, a row of one block with all rows of the other at once.
     """
-    slack = (1 - similarity) / (1 + similarity)
     kind = buckets.schema["doc_id"].dataType
     schema = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         low, high = key[1].as_py(), key[2].as_py()
         block = table["block"].to_numpy()
-        sketches = table["sketch"].to_pylist()
-        width = min(_SKETCH_BITS // 8, min(map(len, sketches)))
-        sketch = np.stack([_fold(s, width) for s in sketches]).view(np.uint64)
-        size, group = table["size"].to_numpy(), table["group"].to_numpy()
+        sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
+        size = np.array(list(map(len, sets)))
+        bits = _shared_bits(sets)
+        group = table["group"].to_numpy().copy()
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         found = []
         for i in left:
             others = right[right > i] if low == high else right
             others = others[group[others] != group[i]]
-            room = slack * (size[others] + size[i]) + 1e-9
-            others, room = others[(near := np.abs(size[others] - size[i]) <= room)], room[near]
-            apart = np.bitwise_count(sketch[others] ^ sketch[i]).sum(axis=1)
-            others = others[apart <= room]
-            found.append(np.stack([np.full(len(others), i), others]))
-        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), int)
+            smaller, larger = np.minimum(size[others], size[i]), np.maximum(size[others], size[i])
+            others = others[smaller >= similarity * larger - 1e-9]
+            for at in range(0, len(others), _ROWS_AT_ONCE):
+                some = others[at : at + _ROWS_AT_ONCE]
+                both = np.bitwise_count(bits[some] & bits[i]).sum(axis=1, dtype=np.int64)
+                for j in some[both >= similarity * (size[some] + size[i] - both) - 1e-9]:
+                    if group[j] != group[i]:
+                        found.append((i, j))
+                        group[group == group[j]] = group[i]
         ids = table["doc_id"].combine_chunks()
-        return pa.table({"a": ids.take(pa.array(pairs[0])), "b": ids.take(pa.array(pairs[1]))})
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
 
     return buckets.groupBy("entry", "low", "high").applyInArrow(compare, schema)
 
@@ -292,20 +321,23 @@ def similar_groups(docs: DataFrame, n_words: int = SHINGLE_WORDS, similarity: fl
         .agg(F.min("entry").alias("entry"))
         .select("entry")
     )
-    blocks = F.ceil(F.col("n") / _BLOCK)
+    chosen = stored(labelled.join(sized(stored(mixed, "mixed-buckets")), "entry").select("entry", "n", "doc_id", "group"), "mixed-members")
+    involved = stored(chosen.select("doc_id").distinct(), "compared-documents")
+    sets = stored(_with_shingles(docs.join(sized(involved), "doc_id", "left_semi").dropDuplicates(["doc_id"]), n_words), "compared-sets")
+    members_of = chosen.join(sets, "doc_id")
+    # Blocks are as many as keep both the members of one and their shingles within bounds.
+    weight = members_of.groupBy("entry").agg(F.sum(F.length("shingles") / 8).alias("shingle_count"))
+    blocks = F.ceil(F.greatest(F.col("n") / _BLOCK, F.col("shingle_count") / _BLOCK_SHINGLES))
     compared = (
-        labelled.join(sized(stored(mixed, "mixed-buckets")), "entry")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        members_of.join(weight, "entry")
+        .withColumn("blocks", blocks)
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
-        .join(index.select("doc_id", "size", "sketch"), "doc_id")
-        .select("entry", "low", "high", "block", "doc_id", "group", "size", "sketch")
+        .select("entry", "low", "high", "block", "doc_id", "group", "shingles")
     )
-    crossing = _bucket_pairs(compared, similarity)
-    ordered = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    fresh = stored(ordered.join(starred, ["a", "b"], "left_anti"), "crossing-pairs")
-    more = _links(stored(_may_link(fresh, index, similarity), "crossing-candidates"), docs, n_words, similarity)
+    more = stored(_bucket_links(compared, similarity), "crossing-links")
     groups = stored(connected_components(links.union(more)), "groups").toDF("first", "component_id")
     return members.join(sized(groups), "first", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "first", "doc_id").alias("component_id")
