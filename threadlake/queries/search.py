@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from threadlake.functions.dates import utc_date
 from threadlake.operators import search
-from threadlake.sources.tables import SEARCH_QUERIES, SEARCH_RESPONSES, read_table
+from threadlake.plans import fetch
+from threadlake.plans.batch import batch_dates
+from threadlake.plans.chain import Chain, tracked_data_sets
+from threadlake.sinks.lake import land_runs, read_landed
+from threadlake.sources.tables import RESPONSE_BODIES, SEARCH_QUERIES, SEARCH_RESPONSES, read_table, scratch_dir
 
 
 def _queries(spark: SparkSession, root: str) -> DataFrame:
@@ -46,6 +52,32 @@ def cursor_walk(spark: SparkSession, root: str) -> DataFrame:
     return search.cursor_walk(_responses(spark, root), _queries(spark, root))
 
 
+def _replayed(spark: SparkSession, root: str) -> DataFrame:
+    """Pages of every tracked search as its paging runs fetched them, from the recorded responses."""
+    runs = fetch.record_runs(_responses(spark, root), read_table(spark, root, RESPONSE_BODIES), _queries(spark, root))
+    return fetch.replay_pages(spark, runs)
+
+
+def search_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Every tracked search fetched along its cursors and landed as Bronze files, one per paging run, read back.
+
+    The recorded responses stand in for the search service.
+    """
+    lake = scratch_dir(spark, "bronze")
+    land_runs(fetch.bronze_lines(_replayed(spark, root), _queries(spark, root)), lake, staging_root=scratch_dir(spark, "staging"))
+    return read_landed(spark, lake)
+
+
+def search_to_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report rows of every tracked account and run date, from searches through Bronze, Silver and Gold."""
+    searches = _queries(spark, root).select("query_id", "label", "account_id")
+    pages = _replayed(spark, root).join(F.broadcast(searches), "query_id").select(
+        "label", "account_id", utc_date("started_at").alias("extract_date"), "body"
+    )
+    days = batch_dates(_responses(spark, root).groupBy("run_id").agg(utc_date(F.min("fetched_at")).alias("day")), "day")
+    return Chain(pages, tracked_data_sets(_queries(spark, root)), scratch_dir(spark, "lake")).run(days)
+
+
 _SLICES = """
 (SELECT query_id, greatest(h, start_time) AS slice_start, least(h + INTERVAL 1 HOUR, end_time) AS slice_end
  FROM (SELECT query_id, start_time, end_time,

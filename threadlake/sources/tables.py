@@ -14,6 +14,7 @@ POST_USERS = "post_users"
 BRONZE_LINES = "bronze_lines"
 SEARCH_QUERIES = "search_queries"
 SEARCH_RESPONSES = "search_responses"
+RESPONSE_BODIES = "response_bodies"
 ENGAGEMENT_HISTORY = "engagement_history"
 
 
