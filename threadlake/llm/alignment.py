@@ -47,7 +47,7 @@ class PairAligner:
     the sequence of its units.
     """
 
-    def __init__(self, byte_level_path: str, piece_path: str, max_units: int = 300_000):
+    def __init__(self, byte_level_path: str, piece_path: str, max_units: int = 200_000):
         # One Spark task runs per core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor

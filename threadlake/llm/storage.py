@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from threadlake.sources.tables import scratch_dir
 
-# A stored side with at most this many rows of keys and small values is copied to every
+# A stored side with at most this many rows and bytes of (compressed) files is copied to every
 # executor; a larger one is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 16 << 20
 
 # ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -26,12 +27,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sized(small: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast when its row count is within ``max_rows``, else unchanged.
+def sized(small: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """``small`` marked for broadcast when its rows and its bytes are within bounds, else unchanged.
 
-    ``small`` should be a stored table, whose rows are counted from file footers.
+    ``small`` should be a stored table, whose size Spark takes from its files and whose rows from their footers.
     """
-    return F.broadcast(small) if small.count() <= max_rows else small
+    size = int(str(small._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    fits = size <= (BROADCAST_BYTES if max_bytes is None else max_bytes)
+    return F.broadcast(small) if fits and small.count() <= (BROADCAST_ROWS if max_rows is None else max_rows) else small
 
 
 def ascii_lower(text: Column) -> Column:
