@@ -13,6 +13,7 @@ from tests.conftest import assert_same_rows, duck_rows
 CASES = [
     (q.daily_metrics, q.DAILY_METRICS_SQL),
     (q.hourly_volume, q.HOURLY_VOLUME_SQL),
+    (q.standout_posts, q.STANDOUT_POSTS_SQL),
     (q.weekday_profile, q.WEEKDAY_PROFILE_SQL),
     (q.posts_week_over_week, q.POSTS_WEEK_OVER_WEEK_SQL),
     (q.new_authors_daily, q.NEW_AUTHORS_DAILY_SQL),

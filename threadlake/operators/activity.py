@@ -8,10 +8,13 @@ value before it is counted.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlake.functions.dates import created_date, created_timestamp, hour_start, weekday
+from threadlake.functions.dates import created_date, created_timestamp, hour_start, valid_created_at, weekday
 from threadlake.functions.text import hashtags, mentions
 from threadlake.operators.joins import lookup_join
 from threadlake.operators.ranking import top_k_per_group
@@ -280,3 +283,27 @@ def focal_response_latency(posts: DataFrame, account_id: str) -> DataFrame:
         ).alias("response_seconds"),
     )
 
+
+
+# Posts of an account whose engagement tells what it usually draws.
+USUAL_POSTS = 20
+
+
+def standout_posts(posts: DataFrame, accounts: DataFrame, before: int = USUAL_POSTS) -> DataFrame:
+    """Engagement of each account's post against the median of the ``before`` posts that the account wrote before it.
+
+    ``accounts`` has account_id. A post counts once, with the highest value of each counter over its rows. Only the accounts'
+    own posts are sorted, one account per task: as many as one author writes.
+    """
+    counters = [F.coalesce(F.max(name), F.lit(0).cast("long")) for name in METRIC_FIELDS]
+    own = lookup_join(
+        posts.where(valid_created_at()).withColumnRenamed("author_id", "account_id"),
+        accounts.where(F.col("account_id").isNotNull()).select("account_id").distinct(),
+        ["account_id"],
+        "left_semi",
+    )
+    drawn = own.groupBy("account_id", "id").agg(F.min("created_at").alias("created_at"), reduce(add, counters).alias("engagement"))
+    earlier = Window.partitionBy("account_id").orderBy("created_at", "id").rowsBetween(-before, -1)
+    return drawn.withColumn("usual", F.percentile("engagement", F.lit(0.5)).over(earlier)).withColumn(
+        "times_usual", (F.col("engagement") + 1) / (F.col("usual") + 1)
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlake.operators import activity, approx, profiles, quality
+from threadlake.operators import activity, approx, profiles, quality, sharing
 from threadlake.plans.current import merge_batch
 from threadlake.queries.common import ACCOUNT_ID, CREATED_DATE_SQL, VALID_CREATED_AT_SQL
 from threadlake.sources.tables import POST_USERS, POSTS, SEARCH_QUERIES, read_table, scratch_dir
@@ -23,6 +23,16 @@ def daily_metrics(spark: SparkSession, root: str) -> DataFrame:
     return activity.daily_metrics(_posts(spark, root))
 
 
+def standout_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Each tracked account's posts with their engagement against what its posts usually draw."""
+    return activity.standout_posts(_posts(spark, root), read_table(spark, root, SEARCH_QUERIES))
+
+
+def posts_pseudonymised(spark: SparkSession, root: str) -> DataFrame:
+    """Silver posts for sharing: users and posts under pseudonyms, texts without handles and links."""
+    return sharing.pseudonymised(_posts(spark, root), sharing.pseudonym_key())
+
+
 def hourly_volume(spark: SparkSession, root: str) -> DataFrame:
     """Posts and active authors per UTC hour of creation."""
     return activity.hourly_volume(_posts(spark, root))
@@ -391,3 +401,13 @@ SELECT ids.user_id, u.username,
        a.first_post_date, a.last_post_date
 FROM ids LEFT JOIN a USING (user_id) LEFT JOIN r USING (user_id) LEFT JOIN u USING (user_id)
 """
+
+STANDOUT_POSTS_SQL = f"""
+WITH p AS (SELECT author_id AS account_id, id, min(created_at) AS created_at,
+                  CAST(coalesce(max(like_count), 0) + coalesce(max(quote_count), 0) + coalesce(max(reply_count), 0)
+                       + coalesce(max(retweet_count), 0) AS BIGINT) AS engagement
+           FROM posts WHERE author_id IN (SELECT account_id FROM search_queries) AND {VALID_CREATED_AT_SQL} GROUP BY 1, 2),
+u AS (SELECT *, CAST(median(engagement) OVER (PARTITION BY account_id ORDER BY created_at, id
+                                              ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS DOUBLE) AS usual FROM p)
+SELECT account_id, id, created_at, engagement, usual, (engagement + 1) / (usual + 1) AS times_usual FROM u
+"""

@@ -13,6 +13,7 @@ from threadlake.queries.bronze import BRONZE_TO_SILVER_SQL
 from threadlake.queries.common import ACCOUNT_ID, ACCOUNT_LABEL
 from threadlake.queries.engagement import DAILY_ENGAGEMENT_SQL, report_pairs_sql
 from threadlake.sinks.lake import land_runs, read_landed, tsv_lines
+from threadlake.sinks.report_table import append_loads, create_report_table, read_report_table
 from threadlake.sources.tables import BRONZE_LINES, ENGAGEMENT_HISTORY, POSTS, read_table, scratch_dir
 
 
@@ -35,8 +36,11 @@ def duplicate_loads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_to_database(spark: SparkSession, root: str) -> DataFrame:
-    """The report table's content after appending the tracked account's Gold rows."""
-    return reports.appended(_history(spark, root), reports.gold_rows(_gold(spark, root), ACCOUNT_LABEL))
+    """The report table kept in the lake, after one load with the tracked account's Gold rows was appended to it."""
+    table = scratch_dir(spark, "report")
+    create_report_table(_history(spark, root), table)
+    append_loads(reports.gold_rows(_gold(spark, root), ACCOUNT_LABEL), table)
+    return read_report_table(spark, table)
 
 
 def report_upsert(spark: SparkSession, root: str) -> DataFrame:
