@@ -7,6 +7,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from threadlake.llm import personal
 from threadlake.llm.personal import fixed_spans, personal_data
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -56,3 +57,11 @@ def test_contexts_reveal_unknown_identifiers(spark, odd_docs):
 
 def test_empty_table(spark):
     assert personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_candidates_and_their_contexts():
+    """Made-up identifiers: digits before an @ and long words before an identifier change nothing."""
+    found = lambda text: [(text[s:e], context) for context, _, _, s, e in personal._candidates(text, [])]
+    assert found("write to user42@localhost, now") == [("user42@localhost", "write to")]
+    assert found(f"{'x' * 300} {'y' * 200} id1234") == [("id1234", f"{'x' * 300} {'y' * 200}")]
+    assert found("call a1b2 or a1b2c3d4") == [("a1b2c3d4", "a0b0 or")]

@@ -29,7 +29,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # An identifier-like word: it has an @ or at least four digits.
-_CANDIDATE = re.compile(r"(?<!\S)[^\s0-9@]*(?:@|[0-9](?:[^\s0-9]*[0-9]){3})\S*")
+_CANDIDATE = re.compile(r"(?<!\S)(?:[^\s@]*+@|[^\s0-9]*+[0-9](?:[^\s0-9]*+[0-9]){3})\S*")
 _WORD = re.compile(r"\S+")
 _EDGES = "()[]{}<>\"'.,;:!?*#%&$"
 
@@ -76,8 +76,12 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
 
 def _context(text: str, start: int) -> str:
     """The two words before ``start`` in lower case, digits masked: a lexical pattern."""
-    before = text[max(0, start - 80) : start]
-    words = _WORD.findall(before)[-2:]
+    width = 80
+    words = _WORD.findall(text[max(0, start - width) : start])
+    while len(words) < 3 and width < start:  # the first word may be cut
+        width *= 2
+        words = _WORD.findall(text[max(0, start - width) : start])
+    words = words[-2:]
     return re.sub("[0-9]", "0", " ".join(words).lower())
 
 
