@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 from threadlake.llm.decontamination import benchmark_overlaps
@@ -46,3 +47,24 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
     assert benchmark_overlaps(none, items).count() == 0
+
+
+def test_items_of_all_lengths(spark):
+    """Items of 1 to 12 words, with as many replaced words as the similarity allows and with one more."""
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8))
+    items, docs, expected = [], [], set()
+    for size in range(1, 13):
+        item = [word() for _ in range(size)]
+        items.append((size, " ".join(item)))
+        allowed = size - math.ceil(0.8 * size)
+        for replaced in (0, allowed, allowed + 1):
+            for _ in range(6):
+                text = list(item)
+                for at in rng.sample(range(size), replaced):
+                    text[at] = word()
+                docs.append((len(docs), " ".join([word(), word(), *text, word()])))
+                if replaced <= allowed:
+                    expected.add((docs[-1][0], size))
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected

@@ -7,6 +7,8 @@ documents meet in a join of hashes; around each hit the aligned words are compar
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,17 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _seeds(hashed: DataFrame, *keep: str) -> DataFrame:
-    """``at`` and ``seed`` for every mask at every word of ``words``, with the columns ``keep``."""
+def _piece(size: int, similarity: float) -> tuple[int, int]:
+    """(length, number) of the pieces of a short item, one more than the words that may differ: one piece agrees."""
+    number = size - ceil(size * similarity - 1e-9) + 1
+    return size // number, number
+
+
+def _seeds(hashed: DataFrame, *keep: str, pieces: dict[int, Column | None]) -> DataFrame:
+    """``at`` and ``seed`` for every mask and piece at every word of ``words``, with the columns ``keep``.
+
+    ``pieces`` has the lengths of pieces, each with the condition that makes a place the beginning of one.
+    """
     spread = hashed.select("*", F.posexplode("words").alias("at", "_word"))
     masks = []
     for number, mask in enumerate(MASKS):
@@ -36,6 +47,10 @@ def _seeds(hashed: DataFrame, *keep: str) -> DataFrame:
         picked = [F.get("words", F.col("at") + F.lit(i)) for i in places]
         fits = F.col("at") + F.lit(len(mask)) <= F.size("words")
         masks.append(F.when(fits, F.xxhash64(F.lit(number), *picked)))
+    for length, begins in pieces.items():
+        picked = [F.get("words", F.col("at") + F.lit(i)) for i in range(length)]
+        fits = F.col("at") + F.lit(length) <= F.size("words")
+        masks.append(F.when(fits if begins is None else fits & begins, F.xxhash64(F.lit(-length), *picked)))
     return spread.select(*keep, "at", F.explode(F.array(*masks)).alias("seed")).where(F.col("seed").isNotNull())
 
 
@@ -48,7 +63,7 @@ def benchmark_overlaps(
     ``overlap_words`` neighbouring words (the whole item if it is shorter) agree in at
     least ``similarity`` of their places. ``start`` is the word of the document where the
     laid item begins (words of letters and digits, from 0), ``n_words`` the words compared and ``n_equal`` those
-    that agree. Items shorter than the shortest mask match nothing; null texts are empty;
+    that agree. Items of fewer than ``overlap_words`` words are found by pieces that no replaced word touches; null texts are empty;
     rows without an id are left out and rows that repeat one give one passage.
     """
     items = stored(
@@ -57,14 +72,21 @@ def benchmark_overlaps(
         .distinct(),
         "benchmark-items",
     )
+    size = F.size("words")
+    short = [r[0] for r in items.select(size).where((size > 0) & (size < overlap_words)).distinct().collect()]
+    begins: dict[int, Column] = {}
+    for n in short:
+        length, number = _piece(n, similarity)
+        here = (size == n) & (F.col("at") % length == 0) & (F.col("at") < length * number)
+        begins[length] = begins[length] | here if length in begins else here
     seeds = stored(
-        _seeds(items, "item_id", "words").select("seed", "item_id", F.col("at").alias("item_at"), F.size("words").alias("item_size")).distinct(),
+        _seeds(items, "item_id", "words", pieces=begins).select("seed", "item_id", F.col("at").alias("item_at"), F.size("words").alias("item_size")).distinct(),
         "benchmark-seeds",
     )
     hashed = docs.where(F.col("doc_id").isNotNull()).select("doc_id", word_hashes(text_or_empty()).alias("words"))
     shift = F.col("at") - F.col("item_at")
     hits = (
-        _seeds(hashed, "doc_id", "words")
+        _seeds(hashed, "doc_id", "words", pieces=dict.fromkeys(begins))
         .join(sized(seeds), "seed")
         .select(
             "doc_id",
