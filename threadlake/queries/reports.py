@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 
 from threadlake.operators import reports
 from threadlake.operators.engagement import daily_engagement
+from threadlake.plans import erasure
 from threadlake.plans.batch import Lake, run_batch
 from threadlake.queries.bronze import BRONZE_TO_SILVER_SQL
 from threadlake.queries.common import ACCOUNT_ID, ACCOUNT_LABEL
 from threadlake.queries.engagement import DAILY_ENGAGEMENT_SQL, report_pairs_sql
-from threadlake.sinks.lake import land_runs, read_landed, tsv_lines
+from threadlake.sinks.lake import land_runs, read_landed, read_partitions, tsv_lines, write_partitions
 from threadlake.sinks.report_table import append_loads, create_report_table, read_report_table
-from threadlake.sources.tables import BRONZE_LINES, ENGAGEMENT_HISTORY, POSTS, read_table, scratch_dir
+from threadlake.sources.tables import BRONZE_LINES, ENGAGEMENT_HISTORY, POST_USERS, POSTS, read_table, scratch_dir
+
+
+# The user whose erasure was asked for.
+ERASED_USER_ID = "4417093"
 
 
 def _gold(spark: SparkSession, root: str) -> DataFrame:
@@ -73,6 +78,18 @@ def daily_batch_run(spark: SparkSession, root: str) -> DataFrame:
     return run_batch(lines, run_date, lake, ACCOUNT_ID, ACCOUNT_LABEL)
 
 
+def erase_user(spark: SparkSession, root: str) -> DataFrame:
+    """Silver posts of a lake from which one user, who asked for it, was erased in every layer."""
+    lake = Lake(scratch_dir(spark, "lake"))
+    posts = read_table(spark, root, POSTS)
+    land_runs(read_table(spark, root, BRONZE_LINES), lake.bronze, staging_root=scratch_dir(spark, "staging"))
+    write_partitions(posts, lake.silver_posts)
+    write_partitions(read_table(spark, root, POST_USERS), lake.silver_users)
+    write_partitions(daily_engagement(posts, ACCOUNT_ID), lake.gold)
+    erasure.erase_user(spark, lake, ERASED_USER_ID, ACCOUNT_ID)
+    return read_partitions(spark, lake.silver_posts, posts.schema).select(*posts.columns)
+
+
 _HISTORY_COLS = (
     "label, process_date, created_date, n_tweets, n_conversation, focal_conversation, reply_focal, weekday, loaded_at"
 )
@@ -159,3 +176,14 @@ SELECT coalesce(g.process_date, l.process_date) AS process_date,
        g.reply_focal, l.reply_focal AS loaded_reply_focal
 FROM g FULL OUTER JOIN l ON g.process_date = l.process_date AND g.created_date IS NOT DISTINCT FROM l.created_date
 """
+
+# '@' and a handle of the erased user, up to the end of the word, is masked in any case.
+ERASE_USER_SQL = f"""
+WITH h AS (SELECT string_agg(DISTINCT regexp_escape(username), '|') AS names FROM post_users
+           WHERE id = '{ERASED_USER_ID}' AND username <> '')
+SELECT author_id, conversation_id, created_at, id, nullif(in_reply_to_user_id, '{ERASED_USER_ID}') AS in_reply_to_user_id,
+       like_count, quote_count, reply_count, retweet_count,
+       CASE WHEN names IS NULL THEN text ELSE regexp_replace(text, '@(' || names || ')\\b', '@user', 'gi') END AS text,
+       process_date
+FROM posts, h WHERE author_id IS DISTINCT FROM '{ERASED_USER_ID}'
+"""
