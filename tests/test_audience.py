@@ -41,3 +41,21 @@ def test_deep_thread_is_followed_to_its_top(spark):
     got = {r["id"]: tuple(r)[2:] for r in reply_trees(spark.createDataFrame(rows, schema)).collect()}
     assert got.pop("q") == (None, 0, "q", 0)
     assert got == {f"p{i:02d}": (f"p{i - 1:02d}" if i else None, i, "p00", int(i < 39)) for i in range(40)}
+
+
+def test_replies_find_posts_of_earlier_hours(spark):
+    # Made-up thread: "a" posts in hours 8 and 10, "b" answers "a" before, between and after, up to the next day.
+    schema = (
+        "author_id string, conversation_id string, created_at string, id string, in_reply_to_user_id string, "
+        "like_count long, quote_count long, reply_count long, retweet_count long, text string, process_date date"
+    )
+    times = {
+        "r0": ("b", "01T07:59:59"), "p1": ("a", "01T08:00:00"), "p2": ("a", "01T08:30:00"), "r1": ("b", "01T08:10:00"),
+        "r2": ("b", "01T09:00:00"), "r3": ("b", "01T10:05:00"), "p3": ("a", "01T10:10:00"), "r4": ("b", "01T10:15:00"), "r5": ("b", "02T00:00:00"),
+    }
+    rows = [
+        (user, "t", f"2024-03-{at}.000Z", post, "a" if user == "b" else None, 0, 0, 0, 0, "x", dt.date(2024, 3, 2))
+        for post, (user, at) in times.items()
+    ]
+    got = {r["id"]: r["parent_id"] for r in reply_trees(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {"r0": None, "p1": None, "p2": None, "p3": None, "r1": "p1", "r2": "p2", "r3": "p2", "r4": "p3", "r5": "p3"}

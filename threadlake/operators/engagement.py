@@ -309,10 +309,10 @@ def engagement_rollup(posts: DataFrame, account_id: str) -> DataFrame:
 
     Distinct counts are recomputed at each level; the account measures are sums and add
     up from the day level. The 'all' level includes rows without a creation date. The
-    day level is the daily report itself; each week or overall distinct count is its own
-    single-column aggregation, so no row is expanded into several copies.
+    day level is the daily report itself; no row is expanded into several copies.
     """
-    daily = daily_engagement(posts, account_id, batch_cols=())
+    ensure_checkpoint_dir(posts.sparkSession)
+    daily = daily_engagement(posts, account_id, batch_cols=()).checkpoint()
     days = daily.where(F.col("created_date").isNotNull()).select(
         F.lit("day").alias("level"), F.col("created_date").alias("period_start"), *MEASURES
     )
@@ -327,26 +327,13 @@ def engagement_rollup(posts: DataFrame, account_id: str) -> DataFrame:
     )
     dated = posts.select(created_date("created_at").alias("created_date"), "id", "conversation_id")
 
-    def distinct_per_week(col: str, name: str) -> DataFrame:
-        return (
-            dated.where(F.col("created_date").isNotNull())
-            .groupBy(F.lit("week").alias("level"), week.alias("period_start"))
-            .agg(F.count_distinct(col).alias(name))
-        )
-
-    def distinct_overall(col: str, name: str) -> DataFrame:
-        return dated.groupBy(F.lit("all").alias("level"), F.lit(None).cast("date").alias("period_start")).agg(
-            F.count_distinct(col).alias(name)
-        )
+    def distinct_counts(col: str, name: str) -> list[DataFrame]:
+        # The weeks in which each value occurs, found once, give both levels.
+        seen = dated.where(F.col(col).isNotNull()).select(week.alias("period_start"), col).distinct().checkpoint()
+        weekly = seen.where(F.col("period_start").isNotNull()).groupBy(F.lit("week").alias("level"), "period_start")
+        overall = seen.groupBy(F.lit("all").alias("level"), F.lit(None).cast("date").alias("period_start"))
+        return [weekly.agg(F.count(F.lit(1)).alias(name)), overall.agg(F.count_distinct(col).alias(name))]
 
-    parts = [
-        days,
-        week_sums,
-        all_sums,
-        distinct_per_week("id", "n_tweets"),
-        distinct_per_week("conversation_id", "n_conversation"),
-        distinct_overall("id", "n_tweets"),
-        distinct_overall("conversation_id", "n_conversation"),
-    ]
+    parts = [days, week_sums, all_sums, *distinct_counts("id", "n_tweets"), *distinct_counts("conversation_id", "n_conversation")]
     keys = ["level", "period_start"]
     return _union_sum(parts, keys, list(MEASURES)).select(*keys, *MEASURES)

@@ -46,7 +46,8 @@ def reply_pagerank(
     """
     spark = posts.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = reply_graph(posts).where(F.col("src_user") != F.col("dst_user"))
+    # Nodes, weights and transitions all come from the edges: they are counted once.
+    edges = reply_graph(posts).where(F.col("src_user") != F.col("dst_user")).checkpoint()
     nodes = (
         edges.select(F.col("src_user").alias("user_id"))
         .union(edges.select(F.col("dst_user").alias("user_id")))

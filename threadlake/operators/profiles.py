@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from threadlake.functions.dates import created_date
 from threadlake.operators.joins import lookup_join
@@ -45,21 +46,22 @@ def username_history(users: DataFrame) -> DataFrame:
 def posts_with_authors(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Each post row with the author's username as known at the post's batch.
 
-    An as-of join: the profile of the greatest user batch not after the post's batch. It
-    runs on summaries - one profile row per (user, batch) and one key row per (author,
-    batch) - so the range condition only meets at most one row per batch date of a user;
-    the result is then attached to the posts with a keyed lookup.
+    An as-of join without pairs: an author's batches, those with a post and those with a profile, stand in
+    one row each, and every row takes over the last profile seen so far. The result is
+    then attached to the posts with a keyed lookup.
     """
-    profiles = users.groupBy(F.col("id").alias("author_id"), F.col("process_date").alias("profile_date")).agg(
-        F.max("username").alias("username")
-    )
-    keys = posts.where(F.col("author_id").isNotNull()).select("author_id", "process_date").distinct()
+    profile = F.struct(F.col("process_date").alias("profile_date"), "username")
+    profiles = users.select(F.col("id").alias("author_id"), "process_date", profile.alias("profile"), F.lit(False).alias("posted"))
+    keys = posts.select("author_id", "process_date", F.lit(None).cast(profiles.schema["profile"].dataType).alias("profile"), F.lit(True).alias("posted"))
+    so_far = W.partitionBy("author_id").orderBy("process_date").rowsBetween(W.unboundedPreceding, 0)
     as_of = (
-        keys.join(profiles, "author_id", "inner")
-        .where(F.col("profile_date") <= F.col("process_date"))
+        keys.unionByName(profiles)
+        .where(F.col("author_id").isNotNull())
         .groupBy("author_id", "process_date")
-        .agg(F.max(F.struct("profile_date", "username")).alias("_p"))
-        .select("author_id", "process_date", "_p.profile_date", "_p.username")
+        .agg(F.max("profile").alias("profile"), F.bool_or("posted").alias("posted"))
+        .withColumn("profile", F.last("profile", ignorenulls=True).over(so_far))
+        .where("posted")
+        .select("author_id", "process_date", "profile.profile_date", "profile.username")
     )
     return lookup_join(
         posts.select("id", "process_date", "author_id"),
