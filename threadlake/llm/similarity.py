@@ -16,7 +16,7 @@ from math import lgamma, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql import Window as W
@@ -35,6 +35,9 @@ _BAND = 1.4
 _BLOCK = 4096
 _BLOCK_SHINGLES = 1_000_000
 
+# Bits, at most, of the sketches that tell which members of a bucket may be similar.
+_SKETCH_BITS = 4096
+
 # Sets that one numpy step compares with another set.
 _ROWS_AT_ONCE = 1024
 
@@ -210,6 +213,65 @@ def _links(pairs: DataFrame, docs: DataFrame, n_words: int, similarity: float) -
     )
 
 
+def _one_bucket_per_set(members: DataFrame, more_than: int) -> DataFrame:
+    """(entry, n): buckets with members of different groups, one for each set of ``n`` members, if ``n`` is above ``more_than``."""
+    # Members are told by the sum of their hashes, in two halves that cannot overflow.
+    member = F.xxhash64("doc_id")
+    who = F.struct(F.sum(F.shiftright(member, 32)), F.sum(member.bitwiseAND(F.lit(0xFFFFFFFF))))
+    return (
+        members.groupBy("entry")
+        .agg(F.min("group").alias("g1"), F.max("group").alias("g2"), F.count(F.lit(1)).alias("n"), who.alias("who"))
+        .where((F.col("g1") < F.col("g2")) & (F.col("n") > more_than))
+        .groupBy("who", "n")
+        .agg(F.min("entry").alias("entry"))
+        .select("entry", "n")
+    )
+
+
+def _block_pairs(members: DataFrame, blocks: Column) -> DataFrame:
+    """``members`` dealt into blocks, each row once for every pair (low, high) of blocks that its own is in."""
+    return (
+        members.withColumn("blocks", F.ceil(blocks))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .drop("blocks", "other")
+    )
+
+
+def _close_members(buckets: DataFrame, similarity: float) -> DataFrame:
+    """(entry, doc_id, group, size) of the members whose sketch leaves room for a similar one from another group.
+
+    ``buckets`` has these columns and low, high, block and sketch. What leaves the task grows with the members, not with their pairs.
+    """
+    slack = (1 - similarity) / (1 + similarity)
+    kept = ["entry", "doc_id", "group", "size"]
+
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        low, high = key[1].as_py(), key[2].as_py()
+        block, size, group = (table[name].to_numpy() for name in ("block", "size", "group"))
+        sketches = table["sketch"].to_pylist()
+        width = min(_SKETCH_BITS // 8, min(map(len, sketches)))
+        sketch = np.stack([_fold(s, width) for s in sketches]).view(np.uint64)
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        close = np.zeros(len(size), bool)
+        for i in left:
+            others = right[right > i] if low == high else right
+            others = others[group[others] != group[i]]
+            room = slack * (size[others] + size[i]) + 1e-9
+            others, room = others[(near := np.abs(size[others] - size[i]) <= room)], room[near]
+            for at in range(0, len(others), _ROWS_AT_ONCE):
+                some = others[at : at + _ROWS_AT_ONCE]
+                hit = some[np.bitwise_count(sketch[some] ^ sketch[i]).sum(axis=1) <= room[at : at + _ROWS_AT_ONCE]]
+                close[hit] = True
+                close[i] |= len(hit) > 0
+        return table.select(kept).filter(pa.array(close))
+
+    schema = T.StructType([buckets.schema[name] for name in kept])
+    return buckets.groupBy("entry", "low", "high").applyInArrow(compare, schema).distinct()
+
+
 def _with_shingles(docs: DataFrame, n_words: int) -> DataFrame:
     """(doc_id, shingles): the shingle set of every row as bytes."""
 
@@ -310,31 +372,20 @@ def similar_groups(docs: DataFrame, n_words: int = SHINGLE_WORDS, similarity: fl
 
     # Then members that are still in different groups, one bucket for each set of members.
     labelled = buckets.join(sized(grouped), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    # Members are told by the sum of their hashes, in two halves that cannot overflow.
-    member = F.xxhash64("doc_id")
-    who = F.struct(F.sum(F.shiftright(member, 32)), F.sum(member.bitwiseAND(F.lit(0xFFFFFFFF))))
-    mixed = (
-        labelled.groupBy("entry")
-        .agg(F.min("group").alias("g1"), F.max("group").alias("g2"), F.max("n").alias("n"), who.alias("who"))
-        .where("g1 < g2 and n > 2")
-        .groupBy("who", "n")
-        .agg(F.min("entry").alias("entry"))
-        .select("entry")
-    )
-    chosen = stored(labelled.join(sized(stored(mixed, "mixed-buckets")), "entry").select("entry", "n", "doc_id", "group"), "mixed-members")
+    labelled = labelled.select("entry", "doc_id", "group")
+    mixed = stored(_one_bucket_per_set(labelled, more_than=2), "mixed-buckets")
+    sketches = index.select("doc_id", "size", "sketch").dropDuplicates(["doc_id"])
+    sketched = _block_pairs(labelled.join(sized(mixed), "entry"), F.col("n") / _BLOCK).join(sketches, "doc_id")
+    close = stored(_close_members(sketched, similarity), "close-members")
+    # Whole sets are heavy: they join last, and only where sketches cannot tell members apart.
+    chosen = close.join(sized(stored(_one_bucket_per_set(close, more_than=1), "close-buckets")), "entry")
+    weight = close.groupBy("entry").agg(F.sum("size").alias("n_shingles"))
+    blocks = F.greatest(F.col("n") / _BLOCK, F.col("n_shingles") / _BLOCK_SHINGLES)
     involved = stored(chosen.select("doc_id").distinct(), "compared-documents")
     sets = stored(_with_shingles(docs.join(sized(involved), "doc_id", "left_semi").dropDuplicates(["doc_id"]), n_words), "compared-sets")
-    members_of = chosen.join(sets, "doc_id")
-    # Blocks are as many as keep both the members of one and their shingles within bounds.
-    weight = members_of.groupBy("entry").agg(F.sum(F.length("shingles") / 8).alias("shingle_count"))
-    blocks = F.ceil(F.greatest(F.col("n") / _BLOCK, F.col("shingle_count") / _BLOCK_SHINGLES))
     compared = (
-        members_of.join(weight, "entry")
-        .withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .withColumn("low", F.least("block", "other"))
-        .withColumn("high", F.greatest("block", "other"))
+        _block_pairs(chosen.join(weight, "entry"), blocks)
+        .join(sets, "doc_id")
         .select("entry", "low", "high", "block", "doc_id", "group", "shingles")
     )
     more = stored(_bucket_links(compared, similarity), "crossing-links")
