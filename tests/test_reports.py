@@ -99,6 +99,35 @@ def test_landing_rerun_replaces_one_file(spark):
     assert sorted(map(tuple, read_landed(spark, root).collect())) == again
 
 
+def test_landing_reads_its_input_once(spark):
+    base = tempfile.mkdtemp(prefix="landing-")
+    d = dt.date(2024, 3, 1)
+    read = spark.sparkContext.accumulator(0)
+
+    def pages(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    schema = "extract_date date, file_name string, line_no int, body string"
+    rows = [(d, f"run{i}.json", 1, '{"meta": {}}' if i % 2 else "") for i in range(40)]
+    lines = spark.createDataFrame(rows, schema).mapInArrow(pages, schema)
+    assert len(land_runs(lines, os.path.join(base, "bronze"), os.path.join(base, "staging"))) == 20
+    assert read.value == 40
+
+
+def test_landing_replaces_a_file_with_checksums(spark):
+    """A local file that Hadoop wrote has checksums beside it, which must fit the new file."""
+    root, staging = (tempfile.mkdtemp(prefix=p) for p in ("bronze-", "staging-"))
+    d = dt.date(2024, 3, 1)
+    folder = os.path.join(root, "extract_date=2024-03-01")
+    spark.createDataFrame([("old",)], "value string").coalesce(1).write.text(folder)
+    (name,) = (f for f in os.listdir(folder) if f.startswith("part-"))
+    body = "x" * 1500
+    land_runs(spark.createDataFrame([(d, name, 1, body)], "extract_date date, file_name string, line_no int, body string"), root, staging)
+    assert [r["body"] for r in read_landed(spark, os.path.join(folder, name)).collect()] == [body]
+
+
 def test_tsv_lines_round_trip_with_nulls(spark):
     from threadlake.sinks.lake import tsv_lines
 
