@@ -124,3 +124,12 @@ def test_incremental_refresh_handles_late_file(spark):
     assert len(after) == 1 and after[0]["n_tweets"] == 2 and after[0]["focal_conversation"] == 1
     bad = spark.read.parquet(lake.quarantine).where(F.col("status") == "malformed").count()
     assert bad == 1
+
+
+def test_incremental_refresh_recomputes_a_date_once_however_many_files(spark):
+    base = tempfile.mkdtemp(prefix="incremental-")
+    bronze, ck = os.path.join(base, "bronze"), os.path.join(base, "ck")
+    rows = [(dt.date(2024, 3, 1), f"run{i}.json", 1, '{"data": [], "meta": {"result_count": 0}}') for i in range(120)]
+    land_runs(spark.createDataFrame(rows, "extract_date date, file_name string, line_no int, body string"), bronze, os.path.join(base, "staging"))
+    refresh.incremental_refresh(spark, bronze, Lake(os.path.join(base, "lake")), ck, "7").awaitTermination()
+    assert [name for name in os.listdir(os.path.join(ck, "commits")) if name.isdigit()] == ["0"]
