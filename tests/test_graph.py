@@ -95,3 +95,14 @@ def test_components_with_shuffle_joins(spark, monkeypatch):
     pairs = [("b", "a"), ("c", "b"), ("d", "c"), ("z", "y"), ("hub", "a"), ("hub", "q")]
     got = {r["user_id"]: r["component"] for r in connected_components(spark.createDataFrame(pairs, "a string, b string")).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "hub": "a", "q": "a", "y": "y", "z": "y"}
+
+
+def test_components_force_no_broadcast(spark, odd_root):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = q.reply_components(spark, odd_root)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "Join" in plan and "Broadcast" not in plan

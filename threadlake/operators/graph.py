@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.operators.joins import lookup_join, sized_join
+from threadlake.operators.joins import lookup_join
 from threadlake.sources.tables import ensure_checkpoint_dir
 
 DAMPING = 0.85
@@ -121,33 +121,30 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame, n_nodes: int) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every node to the smallest node of its closed neighbourhood, for larger neighbours."""
     both = edges.select(F.col("b").alias("u"), F.col("a").alias("v")).union(
         edges.select(F.col("a").alias("u"), F.col("b").alias("v"))
     )
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    # A hub node is the key of many edges: the join is size-checked and salted by the other end.
-    linked = sized_join(edges, smallest.withColumnRenamed("u", "b"), ["b"], "inner", n_nodes).select(
-        "a", F.col("m").alias("b")
-    )
+    linked = edges.join(smallest.withColumnRenamed("u", "b"), "b").select("a", F.col("m").alias("b"))
     return _canonical(linked)
 
 
-def _small_star(edges: DataFrame, n_nodes: int) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Connect every node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
-    joined = sized_join(edges, smallest, ["a"], "inner", n_nodes)
+    joined = edges.join(smallest, "a")
     linked = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(
         joined.select("a", F.col("m").alias("b"))
     )
     return _canonical(linked)
 
 
-def _is_star_forest(edges: DataFrame, n_nodes: int) -> bool:
+def _is_star_forest(edges: DataFrame) -> bool:
     """True when every edge points from a leaf to a centre that has no smaller neighbour."""
     sources = edges.select(F.col("a").alias("b")).distinct()
-    centre_with_parent = sized_join(edges, sources, ["b"], "left_semi", n_nodes)
+    centre_with_parent = edges.join(sources, "b", "left_semi")
     if not centre_with_parent.isEmpty():
         return False
     return edges.groupBy("a").count().where(F.col("count") > 1).isEmpty()
@@ -159,16 +156,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     ``edges`` has string columns ``a`` and ``b``. This is the alternating large-star /
     small-star algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond",
     2014): a logarithmic number of rounds of joins and aggregations, each touching only
-    edges, ending with one star per component centred on its smallest node.
+    edges, ending with one star per component centred on its smallest node. The joins broadcast
+    nothing by themselves: with one table per node and round, that would pass through the Spark driver.
+    Adaptive execution splits the partitions of hub nodes.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     current = _canonical(edges).checkpoint()
-    # Every per-node table of the rounds has at most this many rows: one size check for all joins.
-    n_nodes = current.select("a").union(current.select("b")).distinct().count()
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current, n_nodes), n_nodes).checkpoint()
-        if _is_star_forest(current, n_nodes):
+        current = _small_star(_large_star(current)).checkpoint()
+        if _is_star_forest(current):
             break
     else:
         raise RuntimeError(f"components did not converge within {max_rounds} rounds")
@@ -186,10 +183,7 @@ def reply_components(posts: DataFrame) -> DataFrame:
     ).select(F.col("author_id").alias("a"), F.col("in_reply_to_user_id").alias("b"))
     labels = connected_components(edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("n_members"))
-    # One component may hold most users: attach sizes with a size-checked, salted join.
-    return lookup_join(labels, sizes, ["component"], "inner").select(
-        "user_id", "component", "n_members"
-    )
+    return labels.join(sizes, "component").select("user_id", "component", "n_members")
 
 
 def reply_reach(posts: DataFrame, account_id: str, max_hops: int = 3) -> DataFrame:
