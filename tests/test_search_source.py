@@ -57,3 +57,19 @@ def test_search_lands_bronze(spark):
     landed = read_landed(spark, os.path.join(base, "bronze")).collect()
     assert len(landed) == 6 and all("café 東京" in r["body"] for r in landed)
     assert {r["file_name"] for r in landed} == {"acct_20240302_q1_202403011000.json", "acct_20240302_q1_202403011100.json"}
+
+
+def test_recorded_runs_are_replayed_in_small_batches(tmp_path):
+    """Made-up responses of fifty runs with one page each."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from threadlake.sources.search import ArchiveTask, SearchReader
+
+    at = dt.datetime(2024, 3, 1, 12)
+    response = {"response_id": 1, "request_token": None, "status": 200, "fetched_at": at, "body": '{"meta": {}}'}
+    runs = [{"run_id": i, "query_id": 1, "slice_start": at, "slice_end": at, "max_pages": None, "responses": [response]} for i in range(50)]
+    pq.write_table(pa.Table.from_pylist(runs), tmp_path / "runs.parquet")
+    batches = list(SearchReader({"archive": "[]"}).read(ArchiveTask(f"{tmp_path}/runs.parquet")))
+    assert max(batch.num_rows for batch in batches) <= 16
+    assert [i for batch in batches for i in batch.column("run_id").to_pylist()] == list(range(50))

@@ -40,6 +40,7 @@ import urllib.request
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import datasource as ds
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -60,6 +61,12 @@ SCHEMA = (
     "page_no int, status int, body string"
 )
 
+_INSTANT = pa.timestamp("us", "UTC")
+_ARROW_SCHEMA = pa.schema({
+    "query_id": pa.int64(), "run_id": pa.int64(), "slice_start": _INSTANT, "slice_end": _INSTANT, "started_at": _INSTANT,
+    "page_no": pa.int32(), "status": pa.int32(), "body": pa.string(),
+})
+
 # Asks for the next page: (cursor token or None) -> (status, body).
 Fetch = Callable[[str | None], tuple[int, str]]
 
@@ -220,7 +227,7 @@ class SearchReader(DataSourceReader):
             if self._chosen(q["query_id"], start, end)
         ]
 
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
+    def read(self, partition: InputPartition) -> Iterator[tuple] | Iterator[pa.RecordBatch]:
         return self._replayed(partition.path) if isinstance(partition, ArchiveTask) else self._fetched(partition)
 
     def _fetched(self, task: SliceTask) -> Iterator[tuple]:
@@ -232,23 +239,27 @@ class SearchReader(DataSourceReader):
         for page_no, body in follow_cursor(lambda token: ask(url(token), headers), cap, *self.paging):
             yield int(q["query_id"]), None, task.start, task.end, began, page_no, 200, body
 
-    def _replayed(self, path: str) -> Iterator[tuple]:
+    def _replayed(self, path: str) -> Iterator[pa.RecordBatch]:
+        """The pages of a file of recorded runs, in batches of a few runs: neither side is ever held whole."""
         import pyarrow.parquet as pq
         from pyarrow.fs import FileSystem
 
         files, name = FileSystem.from_uri(path)
-        # Rows are whole runs, so a file is read a few runs at a time.
         with files.open_input_file(name) as file:
-            for batch in pq.ParquetFile(file).iter_batches(batch_size=64):
-                for run in batch.to_pylist():
-                    # Parquet holds the instants without a zone, in UTC.
-                    start, end, began = (
-                        dt.datetime.fromisoformat(value.isoformat()).replace(tzinfo=dt.timezone.utc)
-                        for value in (run["slice_start"], run["slice_end"], min(r["fetched_at"] for r in run["responses"]))
-                    )
-                    if self._chosen(run["query_id"], start, end):
-                        for page_no, body in follow_cursor(replay(run["responses"]), run["max_pages"], *self.paging):
-                            yield run["query_id"], run["run_id"], start, end, began, page_no, 200, body
+            for batch in pq.ParquetFile(file, buffer_size=1 << 20).iter_batches(batch_size=16):
+                pages = list(self._pages(batch.to_pylist()))
+                yield pa.RecordBatch.from_pylist([dict(zip(_ARROW_SCHEMA.names, page)) for page in pages], schema=_ARROW_SCHEMA)
+
+    def _pages(self, runs: list[dict]) -> Iterator[tuple]:
+        for run in runs:
+            # Parquet holds the instants without a zone, in UTC.
+            start, end, began = (
+                dt.datetime.fromisoformat(value.isoformat()).replace(tzinfo=dt.timezone.utc)
+                for value in (run["slice_start"], run["slice_end"], min(r["fetched_at"] for r in run["responses"]))
+            )
+            if self._chosen(run["query_id"], start, end):
+                for page_no, body in follow_cursor(replay(run["responses"]), run["max_pages"], *self.paging):
+                    yield run["query_id"], run["run_id"], start, end, began, page_no, 200, body
 
 
 _COMPARE = {"EqualTo": operator.eq, "GreaterThan": operator.gt, "GreaterThanOrEqual": operator.ge, "LessThan": operator.lt, "LessThanOrEqual": operator.le}
