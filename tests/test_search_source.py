@@ -11,6 +11,7 @@ import pytest
 
 from threadlake.plans.fetch import fetch_pages, search_to_bronze
 from threadlake.sinks.lake import read_landed
+from threadlake.sources import search
 from threadlake.sources.search import hour_slices, request_url
 
 UTC = dt.timezone.utc
@@ -73,3 +74,10 @@ def test_recorded_runs_are_replayed_in_small_batches(tmp_path):
     batches = list(SearchReader({"archive": "[]"}).read(ArchiveTask(f"{tmp_path}/runs.parquet")))
     assert max(batch.num_rows for batch in batches) <= 16
     assert [i for batch in batches for i in batch.column("run_id").to_pylist()] == list(range(50))
+
+
+def test_recorded_requests_are_asked_again_without_a_pause(monkeypatch):
+    pauses = []
+    monkeypatch.setattr(search.time, "sleep", pauses.append)
+    assert list(search.follow_cursor(search.replay([]), None, 1000, 0, "stop")) == []
+    assert pauses == []

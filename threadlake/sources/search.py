@@ -137,7 +137,7 @@ def follow_cursor(fetch: Fetch, max_pages: int | None, attempts: int, retry_seco
     while True:
         page_no += 1
         for attempt in range(attempts):
-            if attempt:
+            if attempt and retry_seconds:
                 time.sleep(retry_seconds * 2 ** (attempt - 1))
             status, body = fetch(token)
             if status != 429 and status < 500:
