@@ -120,3 +120,14 @@ def test_broken_run_is_finished_by_the_next(spark, monkeypatch):
             erasure.erase_user(spark, lake, "9", "9")
     erasure.erase_user(spark, lake, "9", "9")
     assert _content(spark, lake) == _content(spark, whole)
+
+
+def test_finds_names_behind_escapes(spark):
+    lake = _lake(spark)
+    # A made-up page: the id and the handle of the user are spelled with JSON escapes.
+    page = _page([_post("6", "5", "@ann"), _post("7", "9")], [("5", "bo")]).replace('"9"', r'"\u0039"').replace("@ann", r"@\u0061nn")
+    land_runs(spark.createDataFrame([(D2, "e.json", 1, page), (D2, "e.json", 2, "{}")], LINES), lake.bronze, staging_root=tempfile.mkdtemp(prefix="staging-"))
+    erasure.erase_user(spark, lake, "9", "9")
+    found = {(r["file_name"], r["line_no"]): r["body"] for r in read_landed(spark, lake.bronze).collect()}
+    assert [(p["id"], p["text"]) for p in json.loads(found["e.json", 1])["data"]] == [("6", "@user")]
+    assert found["e.json", 2] == "{}"

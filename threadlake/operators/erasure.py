@@ -58,6 +58,15 @@ def names_user(body: Column, user_id: str, handles: Sequence[str]) -> Column:
     return _holds(body.rlike(f"(?i)(?<![A-Za-z0-9_])(?:{words})(?![A-Za-z0-9_])"))
 
 
+def may_name_user(text: Column, user_id: str, handles: Sequence[str]) -> Column:
+    """Whether JSON text can hold the user's id or a handle, in any spelling: true for all text that does, and for some more."""
+    words = [user_id, *handles]
+    if not all(re.fullmatch("[A-Za-z0-9_]+", word) for word in words):
+        return F.lit(True)
+    # JSON writes these characters as they are or with \\u escapes.
+    return text.rlike(rf"(?i){_any_of(words)}|\\u")
+
+
 def _text_at(value: Column, path: str = "$") -> Column:
     return F.try_variant_get(value, path, "string")
 

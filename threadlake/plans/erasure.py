@@ -12,11 +12,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from threadlake.operators.engagement import daily_engagement
-from threadlake.operators.erasure import lines_without_user, names_user, posts_with_traces, posts_without_user
+from threadlake.operators.erasure import lines_without_user, may_name_user, names_user, posts_with_traces, posts_without_user
 from threadlake.plans.batch import Lake, batch_dates
-from threadlake.sinks.lake import existing_paths, land_runs, read_landed, write_partitions
+from threadlake.sinks.lake import existing_paths, land_runs, landed_runs, run_lines, write_partitions
 from threadlake.sources.tables import scratch_dir
 
 
@@ -26,17 +27,17 @@ def _table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _clean_bronze(spark: SparkSession, lake: Lake, user_id: str, handles: list[str]) -> None:
-    lines = read_landed(spark, lake.bronze)
-    run = ["extract_date", "file_name"]
-    found = os.path.join(scratch_dir(spark, "erased"), "runs")
-    lines_without_user(lines, user_id, handles).where("erased").select(*run).distinct().write.parquet(found)
-    runs = spark.read.parquet(found)
-    if runs.isEmpty():
-        return
+    # Most runs never name the user: only those that may are taken apart.
+    runs = landed_runs(spark, lake.bronze).where(may_name_user(F.col("body"), user_id, handles))
     # The new lines are stored before any landed file that they are read from is replaced.
-    cleaned = os.path.join(os.path.dirname(found), "lines")
-    lines_without_user(lines.join(runs, run, "left_semi"), user_id, handles).drop("erased").write.parquet(cleaned)
-    land_runs(spark.read.parquet(cleaned), lake.bronze, staging_root=scratch_dir(spark, "staging"))
+    cleaned = scratch_dir(spark, "erased")
+    lines_without_user(run_lines(runs), user_id, handles).write.parquet(cleaned)
+    lines = spark.read.parquet(cleaned)
+    if lines.where("erased").isEmpty():
+        return
+    in_run = F.max("erased").over(W.partitionBy("extract_date", "file_name"))
+    changed = lines.withColumn("erased", in_run).where("erased").drop("erased")
+    land_runs(changed, lake.bronze, staging_root=scratch_dir(spark, "staging"))
 
 
 def _replace(before: DataFrame, after: DataFrame, folder: str) -> None:
