@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from threadlake.operators import graph
 from threadlake.queries import graph as q
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -106,3 +107,12 @@ def test_components_force_no_broadcast(spark, odd_root):
     finally:
         spark.conf.set(threshold, before)
     assert "Join" in plan and "Broadcast" not in plan
+
+
+def test_rounds_do_not_shuffle_the_transitions(spark):
+    transitions = graph._kept_by(spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string"), "src")
+    ranks = spark.createDataFrame([("a", 0.5), ("b", 0.5)], "src string, y double")
+    joined = transitions.join(ranks.hint("merge"), "src")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+    assert sorted(map(tuple, joined.collect())) == [("a", "b", 0.5), ("b", "a", 0.5)]
+    transitions.unpersist()

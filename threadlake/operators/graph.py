@@ -8,6 +8,7 @@ query plan short and lets a lost executor recompute at most one round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,17 @@ def reply_graph(posts: DataFrame) -> DataFrame:
     )
 
 
+def _kept_by(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` on the executors' disks, dealt out and sorted by ``key``: joins on it shuffle the other side alone.
+
+    A checkpoint would forget how its rows are dealt out. The caller unpersists the result.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = rows.repartition(tasks, key).sortWithinPartitions(key).persist(StorageLevel.DISK_ONLY)
+    kept.count()  # only of stored rows does the planner know how they are dealt out
+    return kept
+
+
 def reply_pagerank(
     posts: DataFrame,
     damping: float = DAMPING,
@@ -60,22 +72,22 @@ def reply_pagerank(
     out_weight = edges.groupBy("src_user").agg(F.sum("n_replies").alias("_w"))
     # A zero-weight self transition per node makes every node a destination, so one
     # aggregation per round yields the whole rank vector.
-    transitions = (
+    transitions = _kept_by(
         lookup_join(edges, out_weight, ["src_user"], "inner")
         .select("src_user", "dst_user", (F.col("n_replies") / F.col("_w")).alias("p"))
         .unionByName(
             nodes.select(
                 F.col("user_id").alias("src_user"), F.col("user_id").alias("dst_user"), F.lit(0.0).alias("p")
             )
-        )
-        .checkpoint()
+        ),
+        "src_user",
     )
     base = (1.0 - damping) / n
     ranks = nodes.withColumn("y", F.lit(1.0 / n))
 
     def step(current: DataFrame) -> DataFrame:
-        # Ranks are one row per node: the planner broadcasts them when their size allows,
-        # otherwise adaptive execution splits the partitions of users with many edges.
+        # Ranks are one row per node: the planner broadcasts them when their size allows. Otherwise
+        # they come out of the round before in the partitions of the transitions.
         return (
             transitions.join(current.withColumnRenamed("user_id", "src_user"), "src_user")
             .groupBy(F.col("dst_user").alias("user_id"))
@@ -108,7 +120,9 @@ def reply_pagerank(
         )
         change = w["diff"] / w["s"] + w["top"] * abs(1.0 / w["s"] - 1.0 / w["t"])
         if change * n < tolerance:
+            transitions.unpersist()
             return normalised(ranks)
+    transitions.unpersist()
     raise RuntimeError(f"PageRank did not converge within {max_rounds} rounds")
 
 
